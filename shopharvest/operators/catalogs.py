@@ -82,7 +82,7 @@ def employees(pages: DataFrame) -> DataFrame:
     n = F.size(cells)
     pairs = _pairs(cells, lambda i: (i > 0) & (i < n - 1), lambda x: _joined_descendants(x["c"], tx.WS))
     out = rows.select("page_id", *ROW_KEY, zip_record(pairs).alias("fields"))
-    return keep_current(out, pages)
+    return keep_current(out, pages, "employees")
 
 
 def services(pages: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def services(pages: DataFrame) -> DataFrame:
         dom.first(F.col("price_list")).alias("price"),
         (F.size(price_texts) > 0).alias("has_span"),
     )
-    return keep_current(out, pages)
+    return keep_current(out, pages, "services")
 
 
 def card_types(pages: DataFrame) -> DataFrame:
@@ -180,7 +180,7 @@ def card_types(pages: DataFrame) -> DataFrame:
 
     pairs = _pairs(cells, lambda i: (i > 0) & (i != n - 2), value)
     out = rows.select("page_id", *ROW_KEY, zip_record(pairs).alias("fields"))
-    return keep_current(out, pages)
+    return keep_current(out, pages, "card_types")
 
 
 def treatments(pages: DataFrame) -> DataFrame:
@@ -200,7 +200,7 @@ def treatments(pages: DataFrame) -> DataFrame:
     )
     vals = F.transform(dom.td_cells(F.col("row")), lambda c: F.array_join(tx.clean_tokens(_strings(dom.all_texts(c)), tx.WS_ENT), ""))
     out = rows.select("page_id", *RUN, "page_no", (F.col("pos") + 1).cast("int").alias("row_no"), "headers", vals.alias("vals"))
-    return keep_current(out, pages)
+    return keep_current(out, pages, "treatments")
 
 
 # ---- reports ---------------------------------------------------------------------------

@@ -115,7 +115,7 @@ def listing_rows(pages: DataFrame) -> DataFrame:
     missing = F.lit(False)
     for c in required:
         missing = missing | F.col(c).isNull()
-    return keep_current(raw, pages).select(
+    return keep_current(raw, pages, "member_list").select(
         "page_id",
         *RUN,
         "page_no",
@@ -172,7 +172,7 @@ def debt_links(pages: DataFrame) -> DataFrame:
         F.when(enough, F.get(runs, 1)).alias("debt_shop_id"),
         "captured_at",
     )
-    current = keep_current(links, pages)
+    current = keep_current(links, pages, "member_detail")
     return latest_by(current, ["tenant", "run_id", "member_id", "shop_id"], F.struct("captured_at", "page_id")).select(
         *RUN, "member_id", "shop_id", "has_tab", "debt_id", "debt_shop_id"
     )
@@ -199,7 +199,7 @@ def debt_ledgers(pages: DataFrame) -> DataFrame:
         tx.clean_tokens(statuses, tx.ENT_WS).alias("statuses"),
         "captured_at",
     )
-    current = keep_current(ledgers, pages)
+    current = keep_current(ledgers, pages, "debt_list")
     return latest_by(current, LEDGER, F.struct("captured_at", "page_id")).select(*LEDGER, "amounts", "statuses")
 
 
@@ -433,3 +433,29 @@ class MemberJob:
     @cached_property
     def orphans(self) -> DataFrame:
         return orphan_listings(self.resolved, self.latest)
+
+
+def run_counts(pages: DataFrame, job: MemberJob) -> DataFrame:
+    """Per run having pages or export rows: export rows, listings, rejects, orphans, candidates, report rows.
+
+    Each source is counted per run on its own (combinable counts), then the small per-run
+    counts are stacked and summed, so no join touches the large inputs.
+    """
+    sources = {
+        "pages": pages.select(*RUN),
+        "export_rows": job.export.select(*RUN),
+        "listings": job.listings.select(*RUN),
+        "rejects": job.rejects.select(*RUN),
+        "orphans": job.orphans.select(*RUN),
+        "expanded_rows": job.candidates.select(*RUN),
+        "report_rows": job.report.select(*RUN),
+    }
+    stacked = None
+    for name, df in sources.items():
+        counted = df.groupBy(*RUN).agg(F.count(F.lit(1)).alias("n")).withColumn("src", F.lit(name))
+        stacked = counted if stacked is None else stacked.unionByName(counted)
+    totals = stacked.groupBy(*RUN).agg(
+        *[F.sum(F.when(F.col("src") == name, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias(name) for name in sources]
+    )
+    present = (F.col("pages") > 0) | (F.col("export_rows") > 0)
+    return totals.filter(present).select(*RUN, "export_rows", "listings", "rejects", "orphans", "expanded_rows", "report_rows")

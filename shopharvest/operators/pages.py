@@ -31,8 +31,14 @@ def current_page_ids(pages: DataFrame) -> DataFrame:
     return pages.groupBy(*COPY_KEY).agg(F.max_by("page_id", _copy_rank()).alias("page_id")).select("page_id")
 
 
-def keep_current(rows: DataFrame, pages: DataFrame) -> DataFrame:
-    """Rows (with a ``page_id``) that come from the current copy of their page."""
+def keep_current(rows: DataFrame, pages: DataFrame, kind: str | None = None) -> DataFrame:
+    """Rows (with a ``page_id``) that come from the current copy of their page.
+
+    ``kind`` restricts the copy rule to that kind's pages; it is exact, since the kind is
+    part of the copy key, and it keeps the rule's scan to those pages.
+    """
+    if kind is not None:
+        pages = pages.filter(F.col("kind") == kind)
     return rows.join(current_page_ids(pages), "page_id", "left_semi")
 
 

@@ -55,3 +55,8 @@ def orphan_listings(spark: SparkSession, root: str) -> DataFrame:
 
 def incomplete_member_rows(spark: SparkSession, root: str) -> DataFrame:
     return m.incomplete_member_rows(member_job(spark, root).candidates)
+
+
+def run_counts(spark: SparkSession, root: str) -> DataFrame:
+    job = member_job(spark, root)
+    return m.run_counts(job.pages, job)
