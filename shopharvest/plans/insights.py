@@ -87,3 +87,42 @@ def multi_card_cells(spark: SparkSession, root: str) -> DataFrame:
 def archive_member_export(spark: SparkSession, root: str) -> DataFrame:
     """The member export exactly as delivered, keyed by tenant, run and row."""
     return tables.member_export(spark, root).select("tenant", "run_id", "row_no", "record")
+
+
+# Reference SQL (DuckDB dialect): export rows whose every value is empty.
+BLANK_EXPORT_ROWS_SQL = """
+SELECT tenant, run_id, row_no, CAST(cardinality(record) AS INTEGER) AS labels
+FROM member_export
+WHERE cardinality(record) > 0
+  AND len(list_filter(map_values(record), lambda v: v <> '')) = 0
+"""
+
+# Reference SQL (DuckDB dialect): the label layouts each run's export delivered.
+EXPORT_HEADER_LAYOUTS_SQL = """
+SELECT tenant, run_id, list_sort(map_keys(record)) AS layout, count(*) AS rows,
+       list_has_all(list_sort(map_keys(record)),
+                    ['手机号', '姓名', '性别', '会员分类', '注册日期', '卡号', '卡名称', '卡类型', '折扣',
+                     '储值总额', '消费总额', '卡内总余额', '赠送总余额', '失效日期', '消费次数', '当前积分',
+                     '最后消费日', '欠款']) AS has_all_report_labels
+FROM member_export
+GROUP BY tenant, run_id, list_sort(map_keys(record))
+"""
+
+# Reference SQL (DuckDB dialect): registration dates one month on (a single clamped step).
+STEPWISE_MONTH_SHIFT_SQL = """
+WITH latest AS (
+    SELECT tenant, run_id, record['卡号'] AS card_no, record['注册日期'] AS reg,
+           row_number() OVER (PARTITION BY tenant, run_id, record['卡号'] ORDER BY row_no DESC) AS rn
+    FROM member_export
+    WHERE map_contains(record, '卡号')
+)
+SELECT tenant, run_id, card_no, CAST(reg AS DATE) AS registered_on,
+       CAST(CAST(reg AS DATE) + INTERVAL 1 MONTH AS DATE) AS shifted_on
+FROM latest
+WHERE rn = 1 AND regexp_full_match(reg, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(reg AS DATE) IS NOT NULL
+"""
+
+# Reference SQL (DuckDB dialect): the export archive is the export itself.
+ARCHIVE_MEMBER_EXPORT_SQL = """
+SELECT tenant, run_id, row_no, record FROM member_export
+"""

@@ -60,3 +60,16 @@ def incomplete_member_rows(spark: SparkSession, root: str) -> DataFrame:
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
     job = member_job(spark, root)
     return m.run_counts(job.pages, job)
+
+
+# Reference SQL (DuckDB dialect) for the export key: the last row of each card, whole.
+LATEST_EXPORT_ROWS_SQL = """
+SELECT tenant, run_id, card_no, row_no, record
+FROM (
+    SELECT tenant, run_id, record['卡号'] AS card_no, row_no, record,
+           row_number() OVER (PARTITION BY tenant, run_id, record['卡号'] ORDER BY row_no DESC) AS rn
+    FROM member_export
+    WHERE map_contains(record, '卡号')
+)
+WHERE rn = 1
+"""
