@@ -244,61 +244,77 @@ def net_overdraft(ledgers: DataFrame) -> DataFrame:
     )
 
 
+LISTING_FIELDS_ALL = ["phone", "name", "card_name", "card_type", "discount", "expires_on", "balances"]
+
+
 def member_overdraft(rows: DataFrame, links: DataFrame, ledger_totals: DataFrame) -> DataFrame:
-    """Attach each valid listing's overdraft by following link query → detail page → ledger.
+    """Every listing row with its overdraft, followed through link query → detail page → ledger.
 
-    Listings without a usable link query (no id or shopid) are settled as ``'0.0'`` without
-    a join, so null join keys never pile into one shuffle partition. ``known`` is false and
-    the overdraft null when a linked page is missing or the ledger is invalid; ``reason``
-    says which.
+    One flow of two left joins, so the extracted rows are read once. Rows that cannot match
+    (no usable link query, no debt tab, rows missing a field) get a join key of their own
+    that matches nothing, instead of a null key, so they spread over all partitions rather
+    than piling into one. ``known`` is false and the overdraft null when a field is missing,
+    a linked page is missing or the ledger is invalid; ``reason`` says which.
     """
-    listings = rows.filter(~F.col("missing_field"))
     q = tx.query_params(F.col("link_query"))
-    keyed = listings.withColumn("q_id", q["id"]).withColumn("q_shopid", q["shopid"])
-    no_link = (F.col("link_query") == "") | F.col("q_id").isNull() | F.col("q_shopid").isNull()
-    unlinked = keyed.filter(no_link).select(
-        *RUN, "page_no", "row_no", "card_no", F.lit("0.0").alias("overdraft"), F.lit(True).alias("known"),
-        F.lit(None).cast("string").alias("reason"),
+    keyed = rows.withColumn("q_id", q["id"]).withColumn("q_shopid", q["shopid"])
+    own_key = F.concat(F.lit("\u0001"), F.col("page_id").cast("string"), F.lit("/"), F.col("row_no").cast("string"))
+    no_link = F.col("missing_field") | (F.col("link_query") == "") | F.col("q_id").isNull() | F.col("q_shopid").isNull()
+    keyed = keyed.withColumn("_no_link", no_link).select(
+        "*",
+        F.when(F.col("_no_link"), own_key).otherwise(F.col("q_id")).alias("j_id"),
+        F.when(F.col("_no_link"), F.lit("")).otherwise(F.col("q_shopid")).alias("j_shop"),
     )
-    linked = keyed.filter(~no_link)
     d = links.select(
-        "tenant", "run_id", F.col("member_id").alias("q_id"), F.col("shop_id").alias("q_shopid"),
+        "tenant", "run_id", F.col("member_id").alias("j_id"), F.col("shop_id").alias("j_shop"),
         "has_tab", "debt_id", "debt_shop_id", F.lit(True).alias("_detail"),
     )
-    with_detail = linked.join(d, ["tenant", "run_id", "q_id", "q_shopid"], "left")
+    with_detail = keyed.join(d, ["tenant", "run_id", "j_id", "j_shop"], "left")
     needs_ledger = F.coalesce(F.col("has_tab"), F.lit(False)) & F.col("debt_id").isNotNull()
-    to_ledger = with_detail.filter(needs_ledger)
-    no_ledger = with_detail.filter(~needs_ledger)
-    settled = no_ledger.select(
-        *RUN, "page_no", "row_no", "card_no",
-        F.when(F.col("_detail").isNull(), F.lit(None)).when(~F.col("has_tab"), F.lit("0.0")).alias("overdraft"),
-        (F.col("_detail").isNotNull() & ~F.col("has_tab")).alias("known"),
-        F.when(F.col("_detail").isNull(), "detail_missing").when(F.col("has_tab"), "ledger_invalid").alias("reason"),
+    with_detail = with_detail.select(
+        "*",
+        F.when(needs_ledger, F.col("debt_id")).otherwise(own_key).alias("l_id"),
+        F.when(needs_ledger, F.col("debt_shop_id")).otherwise(F.lit("")).alias("l_shop"),
+    )
+    lt = ledger_totals.select(
+        "tenant", "run_id", F.col("debt_id").alias("l_id"), F.col("debt_shop_id").alias("l_shop"),
+        F.col("overdraft").alias("_od"), "valid", F.lit(True).alias("_ledger"),
+    )
+    joined = with_detail.join(lt, ["tenant", "run_id", "l_id", "l_shop"], "left")
+    missing, linked = F.col("missing_field"), ~F.col("_no_link")
+    reason = (
+        F.when(missing, "missing_field")
+        .when(~linked, F.lit(None))
+        .when(F.col("_detail").isNull(), "detail_missing")
+        .when(~F.col("has_tab"), F.lit(None))
+        .when(F.col("debt_id").isNull(), "ledger_invalid")
+        .when(F.col("_ledger").isNull(), "ledger_missing")
+        .when(~F.col("valid"), "ledger_invalid")
+    )
+    overdraft = (
+        F.when(missing, F.lit(None))
+        .when(~linked, F.lit("0.0"))
+        .when(F.col("_detail").isNull(), F.lit(None))
+        .when(~F.col("has_tab"), F.lit("0.0"))
+        .when(F.col("_ledger").isNotNull() & F.col("valid"), F.col("_od"))
     )
-    lt = ledger_totals.select(*LEDGER, F.col("overdraft").alias("_od"), "valid", F.lit(True).alias("_ledger"))
-    with_ledger = to_ledger.join(lt, LEDGER, "left").select(
-        *RUN, "page_no", "row_no", "card_no",
-        F.when(F.col("_ledger").isNotNull() & F.col("valid"), F.col("_od")).alias("overdraft"),
-        (F.col("_ledger").isNotNull() & F.coalesce(F.col("valid"), F.lit(False))).alias("known"),
-        F.when(F.col("_ledger").isNull(), "ledger_missing").when(~F.col("valid"), "ledger_invalid").alias("reason"),
+    return joined.select(
+        *RUN, "page_no", "row_no", "card_no", *LISTING_FIELDS_ALL,
+        overdraft.alias("overdraft"), reason.isNull().alias("known"), reason.alias("reason"),
     )
-    return unlinked.unionByName(settled).unionByName(with_ledger)
 
 
-def listing_rejects(rows: DataFrame, overdraft: DataFrame) -> DataFrame:
+def listing_rejects(overdraft: DataFrame) -> DataFrame:
     """Every listing row that cannot be reported, with the first applicable reason."""
-    missing = rows.filter(F.col("missing_field")).select(*RUN, "page_no", "row_no", F.lit("missing_field").alias("reason"))
-    unknown = overdraft.filter(~F.col("known")).select(*RUN, "page_no", "row_no", "reason")
-    return missing.unionByName(unknown)
+    return overdraft.filter(~F.col("known")).select(*RUN, "page_no", "row_no", "reason")
 
 
-def resolved_listings(rows: DataFrame, overdraft: DataFrame) -> DataFrame:
+def resolved_listings(overdraft: DataFrame) -> DataFrame:
     """Per card, the first listing with balances by (page_no, row_no), else the last listing.
 
     Only listings whose overdraft is known take part. Both picks are combinable aggregates.
     """
-    known = overdraft.filter(F.col("known")).select(*RUN, "page_no", "row_no", "overdraft")
-    listings = member_listings(rows).join(known, RUN + ["page_no", "row_no"], "inner")
+    listings = overdraft.filter(F.col("known"))
     fields = ["page_no", "row_no", "phone", "name", "card_name", "card_type", "discount", "expires_on", "balances", "overdraft"]
     payload = F.struct(*fields)
     pos = F.struct("page_no", "row_no")
@@ -412,11 +428,11 @@ class MemberJob:
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return listing_rejects(self.rows, self.overdraft)
+        return listing_rejects(self.overdraft)
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return resolved_listings(self.rows, self.overdraft)
+        return resolved_listings(self.overdraft)
 
     @cached_property
     def latest(self) -> DataFrame:

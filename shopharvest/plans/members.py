@@ -38,7 +38,11 @@ def net_overdraft(spark: SparkSession, root: str) -> DataFrame:
 
 
 def member_overdraft(spark: SparkSession, root: str) -> DataFrame:
-    return member_job(spark, root).overdraft.drop("reason")
+    """Overdraft of every valid listing row; unknown debts stay null, never '0.0'."""
+    od = member_job(spark, root).overdraft
+    return od.filter(od["reason"].isNull() | (od["reason"] != "missing_field")).select(
+        "tenant", "run_id", "page_no", "row_no", "card_no", "overdraft", "known"
+    )
 
 
 def latest_export_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -88,7 +88,7 @@ def test_overdraft_follows_links_and_rejects_unknown(spark):
     assert od["C4"] == (None, False)
     assert od["C5"] == ("12.5", True)
     assert od["C7"] == (None, False)
-    assert "C6" not in od
+    assert od["C6"] == (None, False)  # missing a field: rejected before any lookup
     reasons = {r.row_no: r.reason for r in job.rejects.collect()}
     assert reasons == {3: "ledger_missing", 4: "detail_missing", 6: "missing_field", 7: "ledger_invalid"}
     # A rejected listing contributes nothing: its card is reported from the export alone.
