@@ -301,6 +301,19 @@ def _parse_batches(batches):
         yield pa.RecordBatch.from_arrays(arrays, names=names)
 
 
+def _spread_small_input(pages: DataFrame) -> DataFrame:
+    """Give the parser at least one task per core.
+
+    A large input is read in many splits already and is left as it is, so its html never
+    crosses a shuffle. Only an input with fewer splits than cores (a few files or row
+    groups, hence small) is spread round-robin so the Python work runs in parallel.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Parse the ``html`` column of every page into ``tables`` and ``elements``.
 
@@ -308,6 +321,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     gives null ``tables`` and ``elements``. Select only the columns you need before calling:
     the Python stage is opaque to column pruning.
     """
+    pages = _spread_small_input(pages)
     fields = [f for f in pages.schema.fields if f.name != "html"]
     schema = T.StructType(
         fields + [T.StructField("tables", T.ArrayType(TABLE)), T.StructField("elements", T.ArrayType(ELEMENT))]
