@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 CSV_OPTIONS = {
@@ -40,13 +41,21 @@ def clear_partition(spark, path: str, schema, column: str, value: str, fmt: str
 
 
 def write_tenant_snapshot(spark, report: DataFrame, path: str, tenants: list[str], fmt: str = "parquet") -> None:
-    """Replace the reports of ``tenants`` with ``report``'s rows; tenants without rows are cleared."""
-    write_partitioned(report, path, ["tenant"], fmt)
-    present = {r["tenant"] for r in report.select("tenant").distinct().collect()}
-    schema = report.drop("tenant").schema
-    for tenant in tenants:
-        if tenant not in present:
-            clear_partition(spark, path, schema, "tenant", tenant, fmt)
+    """Replace the reports of ``tenants`` with ``report``'s rows; tenants without rows are cleared.
+
+    The report is persisted for the write and the list of tenants it holds (both read it),
+    and only the names of tenants left without rows reach the driver.
+    """
+    report = report.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_partitioned(report, path, ["tenant"], fmt)
+        present = {r["tenant"] for r in report.select("tenant").distinct().collect()}
+        schema = report.drop("tenant").schema
+        for tenant in tenants:
+            if tenant not in present:
+                clear_partition(spark, path, schema, "tenant", tenant, fmt)
+    finally:
+        report.unpersist()
 
 
 def write_json_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
