@@ -26,12 +26,18 @@ becomes U+00A0 and a double-escaped ``&amp;nbsp;`` becomes the literal ``&nbsp;`
 
 from __future__ import annotations
 
+import sys
 from html.parser import HTMLParser
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+# Ship this module's code with the tasks (pickled by value), so executors run the parser
+# without the package being installed on them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 VOID_TAGS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
