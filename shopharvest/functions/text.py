@@ -129,3 +129,8 @@ def format_one_decimal(c: Column | str) -> Column:
 def sep_split(c: Column | str, delimiter: str) -> Column:
     """Split on a literal delimiter (quoted, not a pattern); keeps empty fields."""
     return F.split(_col(c), r"\Q" + delimiter + r"\E", -1)
+
+
+def append_element(arr: Column | str, element: Column) -> Column:
+    """A copy of the array with one more element at the end."""
+    return F.array_append(_col(arr), element)

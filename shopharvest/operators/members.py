@@ -475,3 +475,8 @@ def run_counts(pages: DataFrame, job: MemberJob) -> DataFrame:
     )
     present = (F.col("pages") > 0) | (F.col("export_rows") > 0)
     return totals.filter(present).select(*RUN, "export_rows", "listings", "rejects", "orphans", "expanded_rows", "report_rows")
+
+
+def labeled_member_report(report: DataFrame) -> DataFrame:
+    """The member report with the export's labels as column names, in report order (for CSV)."""
+    return report.select("tenant", "run_id", *[F.col(col).alias(label) for col, label in REPORT_LABELS])
