@@ -455,24 +455,27 @@ def run_counts(pages: DataFrame, job: MemberJob) -> DataFrame:
     """Per run having pages or export rows: export rows, listings, rejects, orphans, candidates, report rows.
 
     Each source is counted per run on its own (combinable counts), then the small per-run
-    counts are stacked and summed, so no join touches the large inputs.
+    counts are stacked and summed, so no join touches the large inputs. Listings and rejects
+    come from one pass over the followed listings, candidates and report rows from one pass
+    over the candidates.
     """
-    sources = {
-        "pages": pages.select(*RUN),
-        "export_rows": job.export.select(*RUN),
-        "listings": job.listings.select(*RUN),
-        "rejects": job.rejects.select(*RUN),
-        "orphans": job.orphans.select(*RUN),
-        "expanded_rows": job.candidates.select(*RUN),
-        "report_rows": job.report.select(*RUN),
-    }
+    od = job.overdraft
+    listing = F.col("reason").isNull() | (F.col("reason") != "missing_field")
+    cand = job.candidates
+    parts = [
+        pages.groupBy(*RUN).agg(F.count(F.lit(1)).alias("pages")),
+        job.export.groupBy(*RUN).agg(F.count(F.lit(1)).alias("export_rows")),
+        od.groupBy(*RUN).agg(F.count_if(listing).alias("listings"), F.count_if(~F.col("known")).alias("rejects")),
+        job.orphans.groupBy(*RUN).agg(F.count(F.lit(1)).alias("orphans")),
+        cand.groupBy(*RUN).agg(F.count(F.lit(1)).alias("expanded_rows"), F.count_if(F.size("missing") == 0).alias("report_rows")),
+    ]
+    names = ["pages", "export_rows", "listings", "rejects", "orphans", "expanded_rows", "report_rows"]
     stacked = None
-    for name, df in sources.items():
-        counted = df.groupBy(*RUN).agg(F.count(F.lit(1)).alias("n")).withColumn("src", F.lit(name))
-        stacked = counted if stacked is None else stacked.unionByName(counted)
-    totals = stacked.groupBy(*RUN).agg(
-        *[F.sum(F.when(F.col("src") == name, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias(name) for name in sources]
-    )
+    for part in parts:
+        cols = [F.col(n).cast("bigint").alias(n) if n in part.columns else F.lit(0).cast("bigint").alias(n) for n in names]
+        aligned = part.select(*RUN, *cols)
+        stacked = aligned if stacked is None else stacked.unionByName(aligned)
+    totals = stacked.groupBy(*RUN).agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
     present = (F.col("pages") > 0) | (F.col("export_rows") > 0)
     return totals.filter(present).select(*RUN, "export_rows", "listings", "rejects", "orphans", "expanded_rows", "report_rows")
 
