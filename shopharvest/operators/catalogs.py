@@ -75,7 +75,7 @@ def _joined_descendants(cell: Column, literals, sep: str = tx.SEP) -> Column:
 
 def employees(pages: DataFrame) -> DataFrame:
     """Staff records of the table inside ``form#employeeInfo``; first and last cells dropped."""
-    parsed = parsed_kind(pages, "employees")
+    parsed = parsed_kind(pages, "employees", elements=False)
     tables = dom.tables_within(F.col("tables"), "form", id_="employeeInfo")
     rows = _body_rows(parsed, tables)
     cells = _cells_with_index(F.col("row"))
@@ -164,7 +164,7 @@ def card_types(pages: DataFrame) -> DataFrame:
     The first and second-to-last cells are dropped; the last cell keeps its direct text
     only; cell 3 joins its tokens with nothing; other cells join with ``' | '``.
     """
-    parsed = parsed_kind(pages, "card_types")
+    parsed = parsed_kind(pages, "card_types", elements=False)
     tables = dom.tables_within(F.col("tables"), "form", id_="cardTypeForm")
     rows = _body_rows(parsed, tables)
     cells = _cells_with_index(F.col("row"))
@@ -185,7 +185,7 @@ def card_types(pages: DataFrame) -> DataFrame:
 
 def treatments(pages: DataFrame) -> DataFrame:
     """Every body row of each treatment page's first listing table, headers and values by position."""
-    parsed = parsed_kind(pages, "treatments")
+    parsed = parsed_kind(pages, "treatments", elements=False)
     first_table = F.slice(
         dom.tables_within(
             dom.tables_within(F.col("tables"), "div", cls="page_main"), "div", cls="table-responsive", parent_only=True

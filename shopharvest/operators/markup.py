@@ -156,26 +156,37 @@ def _cell_entries(cell: _Node) -> list:
     return out
 
 
-def flatten(root: _Node) -> tuple[list, list]:
-    """Tables with rows and cells, and the flat element list, of one parsed page."""
+def flatten(root: _Node, with_tables: bool = True, with_elements: bool = True) -> tuple[list, list]:
+    """Tables with rows and cells, and the flat element list, of one parsed page.
+
+    Either output can be skipped (it is then returned empty); element indexes still count
+    every element, so ``idx``, ``parent`` and ``end`` do not depend on what is built.
+    """
     elements = []
     tables = []
+    count = 0
     # table node id -> table record; cell node id -> (table_no, row index, cell index)
     table_of = {}
     cell_of = {}
 
     def walk(node: _Node, parent_idx: int, ancestors: list, table_ctx, cell_ctx):
+        nonlocal count
         for child in node.children:
             if isinstance(child, str):
                 continue
-            idx = len(elements)
-            texts = [c for c in child.children if isinstance(c, str)]
-            rec = {"idx": idx, "parent": parent_idx, "end": idx, "tag": child.tag,
-                   "attrs": list(child.attrs.items()), "texts": texts}
-            elements.append(rec)
+            idx = count
+            count += 1
+            rec = None
+            if with_elements:
+                texts = [c for c in child.children if isinstance(c, str)]
+                rec = {"idx": idx, "parent": parent_idx, "end": idx, "tag": child.tag,
+                       "attrs": list(child.attrs.items()), "texts": texts}
+                elements.append(rec)
             tag = child.tag
             next_table, next_cell = table_ctx, cell_ctx
-            if tag == "table":
+            if not with_tables:
+                pass
+            elif tag == "table":
                 tno = len(tables)
                 parent_table = table_ctx["table_no"] if table_ctx is not None else None
                 prow = pcell = None
@@ -214,7 +225,8 @@ def flatten(root: _Node) -> tuple[list, list]:
             ancestors.append(child)
             walk(child, idx, ancestors, next_table, next_cell)
             ancestors.pop()
-            rec["end"] = len(elements) - 1
+            if rec is not None:
+                rec["end"] = count - 1
 
     walk(root, -1, [], None, None)
     return tables, elements
@@ -287,24 +299,33 @@ _TABLES_ARROW = pa.list_(_arrow_type(TABLE))
 _ELEMENTS_ARROW = pa.list_(_arrow_type(ELEMENT))
 
 
-def _parse_batches(batches):
-    for batch in batches:
-        htmls = batch.column(batch.schema.get_field_index("html")).to_pylist()
-        tables_out, elements_out = [], []
-        for html in htmls:
-            if html is None:
-                tables_out.append(None)
-                elements_out.append(None)
-                continue
-            tables, elements = flatten(parse_tree(html))
-            tables_out.append(tables)
-            elements_out.append(elements)
-        keep = [i for i, name in enumerate(batch.schema.names) if name != "html"]
-        arrays = [batch.column(i) for i in keep]
-        names = [batch.schema.names[i] for i in keep]
-        arrays += [pa.array(tables_out, type=_TABLES_ARROW), pa.array(elements_out, type=_ELEMENTS_ARROW)]
-        names += ["tables", "elements"]
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+def _batch_parser(with_tables: bool, with_elements: bool):
+    """The ``mapInArrow`` function producing the requested outputs for each batch of pages."""
+
+    def parse_batches(batches):
+        for batch in batches:
+            htmls = batch.column(batch.schema.get_field_index("html")).to_pylist()
+            tables_out, elements_out = [], []
+            for html in htmls:
+                if html is None:
+                    tables_out.append(None)
+                    elements_out.append(None)
+                    continue
+                tables, elements = flatten(parse_tree(html), with_tables, with_elements)
+                tables_out.append(tables)
+                elements_out.append(elements)
+            keep = [i for i, name in enumerate(batch.schema.names) if name != "html"]
+            arrays = [batch.column(i) for i in keep]
+            names = [batch.schema.names[i] for i in keep]
+            if with_tables:
+                arrays.append(pa.array(tables_out, type=_TABLES_ARROW))
+                names.append("tables")
+            if with_elements:
+                arrays.append(pa.array(elements_out, type=_ELEMENTS_ARROW))
+                names.append("elements")
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
+
+    return parse_batches
 
 
 def _spread_small_input(pages: DataFrame) -> DataFrame:
@@ -320,16 +341,20 @@ def _spread_small_input(pages: DataFrame) -> DataFrame:
     return pages
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Parse the ``html`` column of every page into ``tables`` and ``elements``.
+def parse_pages(pages: DataFrame, tables: bool = True, elements: bool = True) -> DataFrame:
+    """Parse the ``html`` column of every page into ``tables`` and/or ``elements``.
 
     All other input columns pass through unchanged; ``html`` is dropped. A null ``html``
-    gives null ``tables`` and ``elements``. Select only the columns you need before calling:
-    the Python stage is opaque to column pruning.
+    gives null outputs. Select only the columns you need before calling, and ask only for
+    the outputs you read: the Python stage is opaque to column pruning, so an output nobody
+    reads would still be built, shipped and decoded for every page.
     """
+    if not (tables or elements):
+        raise ValueError("ask for tables, elements or both")
     pages = _spread_small_input(pages)
     fields = [f for f in pages.schema.fields if f.name != "html"]
-    schema = T.StructType(
-        fields + [T.StructField("tables", T.ArrayType(TABLE)), T.StructField("elements", T.ArrayType(ELEMENT))]
-    )
-    return pages.mapInArrow(_parse_batches, schema)
+    if tables:
+        fields.append(T.StructField("tables", T.ArrayType(TABLE)))
+    if elements:
+        fields.append(T.StructField("elements", T.ArrayType(ELEMENT)))
+    return pages.mapInArrow(_batch_parser(tables, elements), T.StructType(fields))

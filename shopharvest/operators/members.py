@@ -90,7 +90,7 @@ def listing_rows(pages: DataFrame) -> DataFrame:
     Output has the cleaned listing fields, the link query, and ``missing_field`` telling
     whether a required node is absent (such rows are rejected, never reported).
     """
-    parsed = parsed_kind(pages, "member_list")
+    parsed = parsed_kind(pages, "member_list", elements=False)
     rows = dom.rows_in(dom.tables_within(F.col("tables"), "form", id_="delForm"), "tbody")
     exploded = parsed.select("page_id", *RUN, "page_no", F.posexplode(rows).alias("pos", "row"))
     tds = dom.td_cells(F.col("row"))
@@ -149,7 +149,7 @@ def member_listings(rows: DataFrame) -> DataFrame:
 
 def debt_links(pages: DataFrame) -> DataFrame:
     """Per current member_detail page: its key, whether it has the debt tab, and the ledger key."""
-    parsed = parsed_kind(pages, "member_detail", extra=("params",))
+    parsed = parsed_kind(pages, "member_detail", extra=("params",), tables=False)
     els = F.col("elements")
     tabs = F.filter(
         els,
@@ -184,7 +184,7 @@ def debt_ledgers(pages: DataFrame) -> DataFrame:
     Amounts are the text of each body row's third cell and statuses the text of the fifth
     cell's ``font``; the two lists are cleaned separately and only then paired by position.
     """
-    parsed = parsed_kind(pages, "debt_list", extra=("params",))
+    parsed = parsed_kind(pages, "debt_list", extra=("params",), elements=False)
     rows = dom.rows_in(dom.tables_within(F.col("tables"), "div", cls="table-responsive", parent_only=True), "tbody")
     amounts = F.flatten(F.transform(rows, lambda r: _nonnull(dom.texts(F.get(dom.td_cells(r), 2)))))
     statuses = F.flatten(

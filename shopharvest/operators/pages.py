@@ -42,15 +42,16 @@ def keep_current(rows: DataFrame, pages: DataFrame, kind: str | None = None) ->
     return rows.join(current_page_ids(pages), "page_id", "left_semi")
 
 
-def parsed_kind(pages: DataFrame, kind: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Parse the pages of one kind that hold html.
+def parsed_kind(pages: DataFrame, kind: str, extra: tuple[str, ...] = (), tables: bool = True,
+                elements: bool = True) -> DataFrame:
+    """Parse the pages of one kind that hold html, building only the requested outputs.
 
     The kind filter and the column selection happen before the Python stage, so they reach
     the Parquet scan.
     """
     cols = ["page_id", "tenant", "run_id", "kind", "page_no", "url", "captured_at", *extra, "html"]
     subset = pages.filter((F.col("kind") == kind) & F.col("html").isNotNull()).select(*cols)
-    return parse_pages(subset)
+    return parse_pages(subset, tables=tables, elements=elements)
 
 
 def page_inventory(pages: DataFrame) -> DataFrame:

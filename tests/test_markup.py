@@ -36,3 +36,13 @@ def test_unclosed_and_stray_tags_do_not_break_parsing():
     assert [e["tag"] for e in elements].count("li") == 2
     lis = [e for e in elements if e["tag"] == "li"]
     assert lis[0]["parent"] == lis[1]["parent"]
+
+
+def test_outputs_can_be_built_alone():
+    html = ("<div id='m'><table><tr><td><table><tr><td><a href='#x'>C1</a></td></tr></table></td>"
+            "<td>y</td></tr></table><ul class='tab-nav'><li><a href='#tab7'>t</a></li></ul></div>")
+    tables, elements = flatten(parse_tree(html))
+    only_tables, none = flatten(parse_tree(html), with_elements=False)
+    none2, only_elements = flatten(parse_tree(html), with_tables=False)
+    assert only_tables == tables and only_elements == elements
+    assert none == [] and none2 == []
