@@ -30,6 +30,7 @@ import sys
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -299,31 +300,54 @@ _TABLES_ARROW = pa.list_(_arrow_type(TABLE))
 _ELEMENTS_ARROW = pa.list_(_arrow_type(ELEMENT))
 
 
+# Output slices are cut at this many pages or this much html, whichever comes first, so the
+# parsed form of a slice (several times its html) stays small in the Python worker.
+SLICE_PAGES = 256
+SLICE_HTML_BYTES = 8 << 20
+
+
+def _slices(html_column: pa.Array):
+    """(offset, length) slices of a batch bounded by SLICE_PAGES and SLICE_HTML_BYTES."""
+    sizes = pc.fill_null(pc.binary_length(html_column.cast(pa.large_binary())), 0).to_pylist()
+    start, used = 0, 0
+    for i, size in enumerate(sizes):
+        if i > start and (i - start >= SLICE_PAGES or used + size > SLICE_HTML_BYTES):
+            yield start, i - start
+            start, used = i, 0
+        used += size
+    if start < len(sizes):
+        yield start, len(sizes) - start
+
+
 def _batch_parser(with_tables: bool, with_elements: bool):
-    """The ``mapInArrow`` function producing the requested outputs for each batch of pages."""
+    """The ``mapInArrow`` function producing the requested outputs, one bounded slice at a time."""
+
+    def parse_slice(batch: pa.RecordBatch, html_idx: int) -> pa.RecordBatch:
+        tables_out, elements_out = [], []
+        for html in batch.column(html_idx).to_pylist():
+            if html is None:
+                tables_out.append(None)
+                elements_out.append(None)
+                continue
+            tables, elements = flatten(parse_tree(html), with_tables, with_elements)
+            tables_out.append(tables)
+            elements_out.append(elements)
+        keep = [i for i in range(batch.num_columns) if i != html_idx]
+        arrays = [batch.column(i) for i in keep]
+        names = [batch.schema.names[i] for i in keep]
+        if with_tables:
+            arrays.append(pa.array(tables_out, type=_TABLES_ARROW))
+            names.append("tables")
+        if with_elements:
+            arrays.append(pa.array(elements_out, type=_ELEMENTS_ARROW))
+            names.append("elements")
+        return pa.RecordBatch.from_arrays(arrays, names=names)
 
     def parse_batches(batches):
         for batch in batches:
-            htmls = batch.column(batch.schema.get_field_index("html")).to_pylist()
-            tables_out, elements_out = [], []
-            for html in htmls:
-                if html is None:
-                    tables_out.append(None)
-                    elements_out.append(None)
-                    continue
-                tables, elements = flatten(parse_tree(html), with_tables, with_elements)
-                tables_out.append(tables)
-                elements_out.append(elements)
-            keep = [i for i, name in enumerate(batch.schema.names) if name != "html"]
-            arrays = [batch.column(i) for i in keep]
-            names = [batch.schema.names[i] for i in keep]
-            if with_tables:
-                arrays.append(pa.array(tables_out, type=_TABLES_ARROW))
-                names.append("tables")
-            if with_elements:
-                arrays.append(pa.array(elements_out, type=_ELEMENTS_ARROW))
-                names.append("elements")
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+            html_idx = batch.schema.get_field_index("html")
+            for offset, length in _slices(batch.column(html_idx)):
+                yield parse_slice(batch.slice(offset, length), html_idx)
 
     return parse_batches
 
