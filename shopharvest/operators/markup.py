@@ -26,7 +26,10 @@ becomes U+00A0 and a double-escaped ``&amp;nbsp;`` becomes the literal ``&nbsp;`
 
 from __future__ import annotations
 
+import re
 import sys
+from html import unescape
+from html import parser as _stdlib_parser
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -130,7 +133,117 @@ class _TreeBuilder(HTMLParser):
         self._joinable = False
 
 
+# Tag and attribute rules of the standard library parser, so the fast path below reads a
+# tag exactly as the full parser would (absent in a Python version: always the full parser).
+_START_TAG_END = getattr(_stdlib_parser, "locatestarttagend_tolerant", None)
+_TAG_NAME = getattr(_stdlib_parser, "tagfind_tolerant", None)
+_ATTRIBUTE = getattr(_stdlib_parser, "attrfind_tolerant", None)
+_END_TAG = re.compile(r"</\s*([a-zA-Z][-.a-zA-Z0-9:_]*)\s*>")
+_PLAIN_COMMENT = re.compile(r"<!--(?:[^-]|-(?!-))*-->")
+# Elements whose content is raw or escapable text rather than markup. Their rules differ
+# between parser versions, so the fast path takes them only when the content holds neither
+# ``<`` nor ``&`` (then every version reads the same text) and a plain end tag follows.
+_RAW_TEXT_TAGS = frozenset("script style textarea title xmp iframe noembed noframes noscript".split())
+
+
+def _fast_feed(builder: _TreeBuilder, html: str) -> bool:
+    """Tokenize plain markup straight into ``builder``; False when the page needs the full parser.
+
+    Plain markup is text, start tags, end tags of the form ``</name>``, comments without
+    ``--`` inside, a doctype, and raw-text elements (``script``, ``title``...) whose content
+    holds neither ``<`` nor ``&``. Text is entity-decoded per run between tags, as the full
+    parser does. Anything else (raw-text elements, a ``<`` that opens no tag, processing
+    instructions, malformed tags) returns False, and the caller parses the page again with
+    the full parser, so both paths always build the same tree.
+    """
+    if _START_TAG_END is None or _TAG_NAME is None or _ATTRIBUTE is None:
+        return False
+    pos, n = 0, len(html)
+    while pos < n:
+        lt = html.find("<", pos)
+        if lt < 0:
+            lt = n
+        if lt > pos:
+            builder.handle_data(unescape(html[pos:lt]))
+        if lt == n:
+            break
+        nxt = html[lt + 1:lt + 2]
+        if nxt.isascii() and nxt.isalpha():
+            j = _START_TAG_END.match(html, lt).end()
+            if html.startswith(">", j):
+                end = j + 1
+            elif html.startswith("/>", j):
+                end = j + 2
+            else:
+                return False
+            name = _TAG_NAME.match(html, lt + 1)
+            tag = name.group(1).lower()
+            if tag == "plaintext":
+                return False
+            attrs, k = [], name.end()
+            while k < end:
+                m = _ATTRIBUTE.match(html, k, end)
+                if not m:
+                    break
+                attr, rest, value = m.group(1, 2, 3)
+                if not rest:
+                    value = None
+                elif value[:1] == "'" == value[-1:] or value[:1] == '"' == value[-1:]:
+                    value = value[1:-1]
+                if value:
+                    value = unescape(value)
+                attrs.append((attr.lower(), value))
+                k = m.end()
+            if html[k:end].strip() not in (">", "/>"):
+                return False
+            builder.handle_starttag(tag, attrs)
+            pos = end
+            if tag in _RAW_TEXT_TAGS:
+                close = html.find("</", end)
+                m = _END_TAG.match(html, close) if close >= 0 else None
+                content = html[end:close]
+                if m is None or m.group(1).lower() != tag or "<" in content or "&" in content:
+                    return False
+                if content:
+                    builder.handle_data(content)
+                builder.handle_endtag(tag)
+                pos = m.end()
+        elif nxt == "/":
+            m = _END_TAG.match(html, lt)
+            if not m:
+                return False
+            builder.handle_endtag(m.group(1).lower())
+            pos = m.end()
+        elif html.startswith("<!--", lt):
+            m = _PLAIN_COMMENT.match(html, lt)
+            if not m:
+                return False
+            builder.handle_comment(None)
+            pos = m.end()
+        elif html[lt:lt + 9].lower() == "<!doctype":
+            gt = html.find(">", lt + 9)
+            if gt < 0:
+                return False
+            builder.handle_decl(None)
+            pos = gt + 1
+        else:
+            return False
+    return True
+
+
 def parse_tree(html: str) -> _Node:
+    """The page's element tree: plain markup by the fast tokenizer, the rest by the full parser."""
+    builder = _TreeBuilder()
+    if _fast_feed(builder, html):
+        return builder.root
+    builder = _TreeBuilder()
+    builder.feed(html)
+    builder.close()
+    return builder.root
+
+
+def parse_tree_full(html: str) -> _Node:
+    """The page's element tree built by the standard library parser alone."""
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()

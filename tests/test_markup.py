@@ -1,6 +1,9 @@
 """The page parser: recovery rules, paths relative to cells, and nesting links."""
 
-from shopharvest.operators.markup import flatten, parse_tree
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from shopharvest.operators.markup import flatten, parse_tree, parse_tree_full
 
 
 def test_implied_ends_and_no_tbody_insertion():
@@ -46,3 +49,45 @@ def test_outputs_can_be_built_alone():
     none2, only_elements = flatten(parse_tree(html), with_tables=False)
     assert only_tables == tables and only_elements == elements
     assert none == [] and none2 == []
+
+
+ODD_MARKUP = [
+    "<TABLE ID=t><TR><TD CLASS='a b'>x&amp;y&nbsp;</TD></TR></TABLE>",
+    "<a href=/x?a=1&amp;b=2 onclick=\"go('?id=1&shopid=2')\">t</a>",
+    "<input disabled value=&quot;v&quot;><br/><img src='a.png' />",
+    "<p>a < b and c<3 <!-- note -- here --> <!---> d</p>",
+    "<script>if (a < b) { x = '</div>'; }</script><div>after</div>",
+    "<style>td { color: red; }</style><title>A &amp; B</title>",
+    "<textarea><b>not a tag</b></textarea><xmp>&lt;</xmp>",
+    "<?xml version='1.0'?><![CDATA[x<y]]><!DOCTYPE html><div>z</div>",
+    "<div a=\"1\" a=\"2\" b='x>y'>q</div></ div></><div/>text",
+    "<td>unclosed<td>cells<tr><li>one<li>two</span></div>&#x4e2d;&#20013;&copy",
+    "<div\n  class = \"x\"\tid='y'>multi\nline</div>",
+    "<a href='x' /b>odd close</a><b title=\"a\"title='b'>no space</b>",
+    "tail text &amp",
+    "",
+]
+
+
+def _same_tree(html):
+    assert flatten(parse_tree(html)) == flatten(parse_tree_full(html))
+
+
+def test_fast_tokenizer_matches_full_parser_on_odd_markup():
+    for html in ODD_MARKUP:
+        _same_tree(html)
+
+
+_PIECES = st.sampled_from([
+    "<div>", "</div>", "<td class='c'>", "<TD>", "</td>", "<tr>", "</tr>", "<table id=t>", "</table>",
+    "<a href=\"?id=1&amp;shopid=2\">", "</a>", "<br/>", "<input value=x>", "<span title=\"a>b\">",
+    "<script>", "</script>", "<title>", "</title>", "<!-- c -->", "<!-- a--b -->", "<!DOCTYPE html>",
+    "<?pi?>", "< ", "</ >", "<", ">", "&", "&amp;", "&nbsp;", "&#20013;", "&bogus;", "text", " ",
+    "　", "\n", "'", "\"", "=", "/",
+])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(_PIECES, max_size=40).map("".join))
+def test_fast_tokenizer_matches_full_parser_on_random_markup(html):
+    _same_tree(html)
