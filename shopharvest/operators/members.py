@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from shopharvest.functions import text as tx
 from shopharvest.operators import dom
 from shopharvest.operators.pages import keep_current, parsed_kind
+from shopharvest.session import checkpoint_dir
 
 RUN = ["tenant", "run_id"]
 CARD = ["tenant", "run_id", "card_no"]
@@ -396,11 +397,18 @@ def orphan_listings(resolved: DataFrame, latest: DataFrame) -> DataFrame:
 
 
 class MemberJob:
-    """The member job over one set of pages and exports; each step is built once, lazily."""
+    """The member job over one set of pages and exports; each step is built once, lazily.
 
-    def __init__(self, pages: DataFrame, export: DataFrame):
+    With ``materialize``, the followed listings (the only step that parses pages) are written
+    once to the shared checkpoint folder when first needed and read back from there. Queries
+    that read several outputs of the job use it, so their branches share one parse instead of
+    each re-reading and re-parsing the pages.
+    """
+
+    def __init__(self, pages: DataFrame, export: DataFrame, materialize: bool = False):
         self.pages = pages
         self.export = export
+        self.materialize = materialize
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -424,7 +432,11 @@ class MemberJob:
 
     @cached_property
     def overdraft(self) -> DataFrame:
-        return member_overdraft(self.rows, self.links, self.ledger_totals)
+        followed = member_overdraft(self.rows, self.links, self.ledger_totals)
+        if self.materialize:
+            checkpoint_dir(followed.sparkSession)
+            followed = followed.checkpoint(eager=True)
+        return followed
 
     @cached_property
     def rejects(self) -> DataFrame:

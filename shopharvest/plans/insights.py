@@ -21,7 +21,7 @@ def tenant_debt_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rerun_card_diff(spark: SparkSession, root: str) -> DataFrame:
-    return ins.rerun_card_diff(card_balance_summary(spark, root))
+    return ins.rerun_card_diff(ins.card_balance_summary(member_job(spark, root, materialize=True).report))
 
 
 def export_listing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +30,7 @@ def export_listing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def card_number_mismatches(spark: SparkSession, root: str) -> DataFrame:
-    job = member_job(spark, root)
+    job = member_job(spark, root, materialize=True)
     return ins.card_number_mismatches(job.orphans, job.latest, job.resolved)
 
 

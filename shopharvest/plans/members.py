@@ -8,8 +8,9 @@ from shopharvest.operators import members as m
 from shopharvest.sources import tables
 
 
-def member_job(spark: SparkSession, root: str) -> m.MemberJob:
-    return m.MemberJob(tables.captured_pages(spark, root), tables.member_export(spark, root))
+def member_job(spark: SparkSession, root: str, materialize: bool = False) -> m.MemberJob:
+    """The member job over a folder of tables; ``materialize`` for queries reading several outputs."""
+    return m.MemberJob(tables.captured_pages(spark, root), tables.member_export(spark, root), materialize)
 
 
 def member_report(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +63,7 @@ def incomplete_member_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, root: str) -> DataFrame:
-    job = member_job(spark, root)
+    job = member_job(spark, root, materialize=True)
     return m.run_counts(job.pages, job)
 
 

@@ -171,3 +171,26 @@ def test_tenants_never_mix(spark):
     export = [("t1", 1, 1, fx.export_record("A")), ("t2", 1, 1, fx.export_record("A"))]
     job = _job(spark, pages, export)
     assert {(r.tenant, r.name) for r in job.report.collect()} == {("t1", "one"), ("t2", "two")}
+
+
+def test_materialized_job_gives_the_same_outputs(spark):
+    rows = [
+        fx.member_row("1", "n1", fx.card_cell("A", "x()", balances=("1",))),
+        fx.member_row("2", "n2", fx.card_cell("A", "x()", balances=("2", "2"))),
+        fx.member_row("3", "n3", fx.card_cell("B", "x()", balances=())),
+        fx.member_row("4", "orphan", fx.card_cell("Z", "x()")),
+    ]
+    pages = [{"kind": "member_list", "page_no": 1, "html": fx.member_list_html(rows)}]
+    export = [
+        ("shop_a", 1, 1, fx.export_record("A")),
+        ("shop_a", 1, 2, fx.export_record("B")),
+        ("shop_a", 1, 3, fx.export_record("C", drop=("欠款",))),
+    ]
+    lazy = _job(spark, pages, export)
+    kept = m.MemberJob(fx.pages_df(spark, pages), fx.export_df(spark, export), materialize=True)
+    for name in ("report", "rejects", "resolved", "orphans"):
+        assert sorted(map(tuple, getattr(kept, name).collect())) == sorted(map(tuple, getattr(lazy, name).collect()))
+    counts = m.run_counts(kept.pages, kept).collect()
+    assert counts == m.run_counts(lazy.pages, lazy).collect()
+    # A resolves to its first listing with balances (one balance), B keeps the export balance.
+    assert [(c.listings, c.orphans, c.report_rows) for c in counts] == [(4, 1, 2)]
