@@ -91,3 +91,20 @@ _PIECES = st.sampled_from([
 @given(st.lists(_PIECES, max_size=40).map("".join))
 def test_fast_tokenizer_matches_full_parser_on_random_markup(html):
     _same_tree(html)
+
+
+def test_parsed_output_leaves_in_bounded_slices(monkeypatch):
+    import pyarrow as pa
+
+    from shopharvest.operators import markup
+
+    monkeypatch.setattr(markup, "SLICE_PAGES", 3)
+    monkeypatch.setattr(markup, "SLICE_HTML_BYTES", 10)
+    html = pa.array(["<b>x</b>", None, "<i>longer</i>", "<a>", "<p>", "t", "u", None])
+    assert list(markup._slices(html)) == [(0, 2), (2, 1), (3, 3), (6, 2)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8)), html], names=["page_id", "html"])
+    out = list(markup._batch_parser(True, False)([batch]))
+    assert [b.num_rows for b in out] == [2, 1, 3, 2]
+    assert out[0].schema.names == ["page_id", "tables"]
+    assert pa.Table.from_batches(out).column("page_id").to_pylist() == list(range(8))
+    assert pa.Table.from_batches(out).column("tables").to_pylist()[1] is None
