@@ -139,6 +139,15 @@ _START_TAG_END = getattr(_stdlib_parser, "locatestarttagend_tolerant", None)
 _TAG_NAME = getattr(_stdlib_parser, "tagfind_tolerant", None)
 _ATTRIBUTE = getattr(_stdlib_parser, "attrfind_tolerant", None)
 _END_TAG = re.compile(r"</\s*([a-zA-Z][-.a-zA-Z0-9:_]*)\s*>")
+# A start tag whose attributes are all separated by ASCII spaces and either bare or quoted
+# without ``&``, ``<`` or ``>`` inside: read in one match, with the same result as the rules
+# above (names lower-cased, quotes removed, nothing to decode).
+_SIMPLE_START = re.compile(
+    r"<([a-zA-Z][a-zA-Z0-9]*)"
+    r"((?:[ \t\n\r\f]+[a-zA-Z_:][-a-zA-Z0-9_:.]*(?:=(?:\"[^\"&<>]*\"|'[^'&<>]*'))?)*)"
+    r"[ \t\n\r\f]*/?>"
+)
+_SIMPLE_ATTRIBUTE = re.compile(r"[ \t\n\r\f]+([-a-zA-Z0-9_:.]+)(?:=(\"[^\"]*\"|'[^']*'))?")
 _PLAIN_COMMENT = re.compile(r"<!--(?:[^-]|-(?!-))*-->")
 # Elements whose content is raw or escapable text rather than markup. Their rules differ
 # between parser versions, so the fast path takes them only when the content holds neither
@@ -146,14 +155,30 @@ _PLAIN_COMMENT = re.compile(r"<!--(?:[^-]|-(?!-))*-->")
 _RAW_TEXT_TAGS = frozenset("script style textarea title xmp iframe noembed noframes noscript".split())
 
 
+def _after_start_tag(builder: _TreeBuilder, html: str, tag: str, end: int) -> int:
+    """Position after a start tag ending at ``end``; a raw-text element's content and end tag
+    are consumed too. -1 when that content needs the full parser."""
+    if tag not in _RAW_TEXT_TAGS:
+        return end
+    close = html.find("</", end)
+    m = _END_TAG.match(html, close) if close >= 0 else None
+    content = html[end:close]
+    if m is None or m.group(1).lower() != tag or "<" in content or "&" in content:
+        return -1
+    if content:
+        builder.handle_data(content)
+    builder.handle_endtag(tag)
+    return m.end()
+
+
 def _fast_feed(builder: _TreeBuilder, html: str) -> bool:
     """Tokenize plain markup straight into ``builder``; False when the page needs the full parser.
 
     Plain markup is text, start tags, end tags of the form ``</name>``, comments without
     ``--`` inside, a doctype, and raw-text elements (``script``, ``title``...) whose content
     holds neither ``<`` nor ``&``. Text is entity-decoded per run between tags, as the full
-    parser does. Anything else (raw-text elements, a ``<`` that opens no tag, processing
-    instructions, malformed tags) returns False, and the caller parses the page again with
+    parser does. Anything else (raw-text elements holding ``<`` or ``&``, a ``<`` that opens
+    no tag, processing instructions, malformed tags) returns False, and the caller parses the page again with
     the full parser, so both paths always build the same tree.
     """
     if _START_TAG_END is None or _TAG_NAME is None or _ATTRIBUTE is None:
@@ -168,7 +193,17 @@ def _fast_feed(builder: _TreeBuilder, html: str) -> bool:
         if lt == n:
             break
         nxt = html[lt + 1:lt + 2]
-        if nxt.isascii() and nxt.isalpha():
+        simple = _SIMPLE_START.match(html, lt) if nxt.isascii() and nxt.isalpha() else None
+        if simple is not None:
+            tag = simple.group(1).lower()
+            if tag == "plaintext":
+                return False
+            attrs = [(a.lower(), v[1:-1] if v else None) for a, v in _SIMPLE_ATTRIBUTE.findall(simple.group(2))]
+            builder.handle_starttag(tag, attrs)
+            pos = _after_start_tag(builder, html, tag, simple.end())
+            if pos < 0:
+                return False
+        elif nxt.isascii() and nxt.isalpha():
             j = _START_TAG_END.match(html, lt).end()
             if html.startswith(">", j):
                 end = j + 1
@@ -197,17 +232,9 @@ def _fast_feed(builder: _TreeBuilder, html: str) -> bool:
             if html[k:end].strip() not in (">", "/>"):
                 return False
             builder.handle_starttag(tag, attrs)
-            pos = end
-            if tag in _RAW_TEXT_TAGS:
-                close = html.find("</", end)
-                m = _END_TAG.match(html, close) if close >= 0 else None
-                content = html[end:close]
-                if m is None or m.group(1).lower() != tag or "<" in content or "&" in content:
-                    return False
-                if content:
-                    builder.handle_data(content)
-                builder.handle_endtag(tag)
-                pos = m.end()
+            pos = _after_start_tag(builder, html, tag, end)
+            if pos < 0:
+                return False
         elif nxt == "/":
             m = _END_TAG.match(html, lt)
             if not m:
