@@ -108,3 +108,20 @@ def test_parsed_output_leaves_in_bounded_slices(monkeypatch):
     assert out[0].schema.names == ["page_id", "tables"]
     assert pa.Table.from_batches(out).column("page_id").to_pylist() == list(range(8))
     assert pa.Table.from_batches(out).column("tables").to_pylist()[1] is None
+
+
+def test_fast_path_hands_unusual_pages_to_the_full_parser():
+    from shopharvest.operators.markup import _TreeBuilder, _fast_feed
+
+    plain = [
+        "<!DOCTYPE html><title>会员</title><script src='a.js'></script><div id=x>a&amp;b</div><!-- c -->",
+        "<div x=\"1\"y>tight attributes</ div>",
+    ]
+    unusual = [
+        "<script>if (a < b) {}</script>", "<p>a < b</p>", "<?pi?>", "<!-- a--b -->", "<![CDATA[x]]>", "</>",
+        "<textarea><b>x</b></textarea>",
+    ]
+    assert all(_fast_feed(_TreeBuilder(), html) for html in plain)
+    assert not any(_fast_feed(_TreeBuilder(), html) for html in unusual)
+    for html in plain + unusual:
+        _same_tree(html)
