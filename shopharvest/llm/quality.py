@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from shopharvest.llm.labelled import training_documents
 from shopharvest.llm.tables import fold, read, slices, text_column
+from shopharvest.llm.words import split_words
 
 _UPPER, _DIGIT, _MARK, _SPACE, _BAR, _OTHER = range(6)
 _KINDS = np.full(256, -1, np.int8)
@@ -35,10 +36,12 @@ def document_statistics(texts: pa.Array) -> np.ndarray:
     of_byte = np.repeat(np.arange(rows), size)
     kind = _KINDS[raw]
     kinds = np.bincount(of_byte * 7 + kind + 1, minlength=rows * 7).reshape(rows, 7)[:, 1:]
-    parts = pc.ascii_split_whitespace(texts)
-    counts = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
-    words = pc.list_flatten(parts).dictionary_encode()
-    of_word = np.repeat(np.arange(rows), counts)
+    parts = split_words(texts)
+    of_word = np.repeat(np.arange(rows), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
+    words = pc.list_flatten(parts)
+    kept = pc.binary_length(words).to_numpy(zero_copy_only=False) > 0
+    of_word, words = of_word[kept], words.filter(pa.array(kept)).dictionary_encode()
+    counts = np.bincount(of_word, minlength=rows)
     word = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
     known = max(1, len(words.dictionary))
     length = pc.utf8_length(words.dictionary).to_numpy(zero_copy_only=False)[word].astype(float)
@@ -91,7 +94,7 @@ class QualityModel:
 def isotonic(score: np.ndarray, positive: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rising means of ``positive / count`` over ``score`` by pooling neighbours that fall.
 
-    Returns the mean score and the smoothed share of each pool, for interpolation.
+    Returns the mean score and the share of each pool, for interpolation.
     """
     pools: list[list[float]] = []
     for k in np.argsort(score, kind="stable").tolist():
@@ -100,8 +103,7 @@ def isotonic(score: np.ndarray, positive: np.ndarray, count: np.ndarray) -> tupl
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last)]
     at, good, n = np.array(pools).T
-    share = np.maximum.accumulate((good + 0.5) / (n + 1)) if len(pools) == 1 else good / n
-    return at / n, np.clip(share, 0.001, 0.999)
+    return at / n, np.clip(good / n, 0.001, 0.999)
 
 
 def fit_quality(

@@ -10,9 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# White space that separates words: space and the control characters tab to carriage return.
-SPACE = r"\x20\x09-\x0D"
-
 # Text handled at once inside a task; bounds a worker's memory whatever the batch size.
 SLICE_BYTES = 8 << 20
 
@@ -49,11 +46,6 @@ def slices(batches, text: str, most_bytes: int = SLICE_BYTES):
             yield batch.slice(start, end - start)
 
 
-def lower_ascii(texts: pa.Array) -> pa.Array:
-    """Lower-case A-Z and nothing else."""
-    return pc.ascii_lower(texts)
-
-
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Positions start, start+1, ... of every piece, one piece after another."""
     ends = np.cumsum(lengths)
