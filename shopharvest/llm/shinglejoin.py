@@ -7,7 +7,7 @@ union. The join never forms all pairs:
 2. Two linked classes share one of the first few shingles of their sets, whatever common order the
    shingles are taken in; the number follows from the size of a set. Frequent shingles come last.
 3. Classes that share such a shingle are compared by short parity sketches, whose distance never
-   exceeds the number of shingles that differ. Classes that may link are gathered around pivots.
+   exceeds the number of shingles that differ. Those that may link are gathered into groups.
 4. Each group of classes that may link is one block of a sparse matrix of documents by shingles.
    Its product with its own columns counts the shared shingles, one column at a time, over the
    classes that are not reached yet. Large groups are cut into blocks that meet pairwise.
@@ -81,23 +81,39 @@ def _sketches(shingles: np.ndarray, counts: np.ndarray) -> list[bytes]:
     return [x.tobytes() for x in np.packbits(parity.reshape(len(counts), bits), axis=1)]
 
 
-def _around_pivots(classes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int):
-    """Links that join all classes of one bucket that may be similar.
+def _sketch_links(classes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple]:
+    """Links that connect all classes of one bucket that may be similar, one fewer than classes.
 
-    ``reach`` bounds how many shingles differ between a class and any class that it links with. A
-    class within one reach of a pivot is represented by it: whoever links with the class lies
-    within two reaches of the pivot and is joined to the pivot, too.
+    Of two similar sets at most ``reach`` shingles differ, and so do at most as many bits.
     """
-    reach = sizes * (100 - percent) * 1.0 / percent * 1.2 + 1
-    open_ = np.arange(len(classes))
-    joined = []
-    while len(open_) > 1:
-        pivot, rest = open_[0], open_[1:]
-        apart = np.bitwise_count(sketches[rest] ^ sketches[pivot]).sum(1, dtype=np.int64)
-        near = apart <= 3 * np.maximum(reach[rest], reach[pivot])
-        joined += [(classes[pivot], c) for c in classes[rest[near]].tolist()]
-        open_ = rest[apart > 2 * np.maximum(reach[rest], reach[pivot])]
-    return joined
+    reach = sizes * (100 - percent) // percent + 1
+    left = np.arange(len(classes))
+    links = []
+    while len(left) > 1:
+        reached, left = [int(left[0])], left[1:]
+        while reached and len(left):
+            one = reached.pop()
+            apart = np.bitwise_count(sketches[left] ^ sketches[one]).sum(1, dtype=np.int64)
+            near = (apart <= np.minimum(reach[left], reach[one])) & (
+                np.minimum(sizes[left], sizes[one]) * 100 >= np.maximum(sizes[left], sizes[one]) * percent
+            )
+            links += [(classes[one], c) for c in classes[left[near]].tolist()]
+            reached += left[near].tolist()
+            left = left[~near]
+    return links
+
+
+def _cells(rows: DataFrame, group: str, groups: DataFrame) -> DataFrame:
+    """Add ``i`` and ``j``: rows of a group of up to BLOCK classes share one cell.
+
+    A larger group is cut into parts that meet pairwise, so no task holds more than two parts.
+    ``groups`` has the number of classes of every group in ``size``.
+    """
+    parts = F.ceil(F.col("size") / BLOCK)
+    own, other = F.pmod(F.xxhash64("class"), F.col("parts")), F.col("other")
+    placed = rows.join(groups.select(group, parts.alias("parts")), group).withColumn("own", own)
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    return placed.withColumns({"i": F.least("own", other), "j": F.greatest("own", other)}).drop("own", "other", "parts")
 
 
 def _product_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -169,17 +185,17 @@ def similar_classes(docs: DataFrame, percent: int = 90, size: int = 3, key: str
 
     # Only shingles that two classes share lead on; the sketches follow for those alone.
     tried = one_each.select("class", F.explode("first").alias("shingle"))
-    shared = tried.groupBy("shingle").agg(F.min("class").alias("a"), F.max("class").alias("b")).where("a != b")
-    met = tried.join(shared.select("shingle"), "shingle").join(one_each.select("class", "n", "sketch"), "class")
-    met = met.repartition("shingle").sortWithinPartitions("shingle", "n", "class")
+    shared = tried.groupBy("shingle").agg(F.count("*").alias("size")).where("size > 1")
+    met = _cells(tried, "shingle", shared).join(one_each.select("class", "n", "sketch"), "class")
+    met = met.repartition("shingle", "i", "j").sortWithinPartitions("shingle", "i", "j")
 
     def gather(batches):
         held = None
         for batch in batches:
             if held is not None:
                 batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-            shingle = batch.column("shingle").to_numpy()
-            starts = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
+            cell = np.stack([batch.column(name).to_numpy() for name in ("shingle", "i", "j")])
+            starts = np.flatnonzero(np.concatenate([[True], (cell[:, 1:] != cell[:, :-1]).any(0)]))
             held = batch.slice(int(starts[-1]))
             yield from joined(batch.slice(0, int(starts[-1])), starts)
         if held is not None:
@@ -192,24 +208,16 @@ def similar_classes(docs: DataFrame, percent: int = 90, size: int = 3, key: str
             found = set()
             for start, end in zip(starts.tolist(), [*starts[1:].tolist(), batch.num_rows]):
                 if end - start > 1:
-                    found.update(_around_pivots(name[start:end], n[start:end], sketch[start:end], percent))
+                    found.update(_sketch_links(name[start:end], n[start:end], sketch[start:end], percent))
             if found:
                 a, b = zip(*found)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    near = met.select("shingle", "class", "n", "sketch").mapInArrow(gather, "a long, b long").distinct()
+    near = met.select("shingle", "i", "j", "class", "n", "sketch").mapInArrow(gather, "a long, b long").distinct()
     groups = connected_components(near).withColumnRenamed("node", "class").withColumnRenamed("component", "group")
 
-    # A group of up to BLOCK classes is one cell; a larger one is cut into parts that meet pairwise.
-    parts = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    own = F.pmod(F.xxhash64("class"), F.col("parts"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    cells = (
-        groups.join(parts, "group")
-        .withColumn("own", own)
-        .withColumn("other", other)
-        .select("class", "group", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
+    sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
+    cells = _cells(groups, "group", sizes)
     members = write_once(classes.join(cells, "class").select("key", "class", "group", "i", "j"), "cells")
     texts = docs.join(members, "key").select("group", "i", "j", "class", "text")
 

@@ -1,0 +1,117 @@
+"""A hierarchical Pitman-Yor model of how words are spelled.
+
+Every context of up to four bytes is a restaurant: bytes that follow it are served dishes, and a
+new table orders its dish from the restaurant of the next shorter context, down to equal chances
+for all bytes. Which customers share tables is sampled by Gibbs.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+DEPTH = 4
+DISCOUNT, STRENGTH = 0.5, 1.0
+_START, _END = 1, 0
+
+
+def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """Sample how many tables the customers of each dish take when they come in one by one.
+
+    ``fresh`` is the weight of a new table: strength plus discount for each table of the
+    restaurant, times the chance of the dish in the parent. The first customers are drawn singly;
+    after that the wait for the next new table is drawn at once.
+    """
+    tables = np.minimum(customers, 1)
+    for seated in range(1, 17):
+        more = np.flatnonzero(customers > seated)
+        if not len(more):
+            return tables
+        weight = fresh[more]
+        opens = rng.random(len(more)) * (weight + seated - discount * tables[more]) < weight
+        tables[more] += opens
+    open_ = np.flatnonzero(customers > 17)
+    seated = np.full(len(open_), 17.0)
+    while len(open_):
+        taken = seated - discount * tables[open_]
+        wait = np.exp(np.minimum(-np.log(rng.random(len(open_))) / np.maximum(fresh[open_], 1e-300), 50.0))
+        seated = np.maximum(seated + 1, discount * tables[open_] + taken * wait)
+        on = seated <= customers[open_]
+        open_, seated = open_[on], seated[on]
+        tables[open_] += 1
+    return tables
+
+
+def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Code of every byte with the four before it, end of word included, and the word of each."""
+    start = bytes([_START]) * DEPTH
+    raw = np.frombuffer(start + (bytes([_END]) + start).join(words) + bytes([_END]), np.uint8).astype(np.int64)
+    size = np.fromiter(map(len, words), np.int64, len(words)) + DEPTH + 1
+    code = raw.copy()
+    for back in range(1, DEPTH + 1):
+        code[back:] |= raw[:-back] << 8 * back
+    word = np.repeat(np.arange(len(words)), size)
+    at = np.arange(len(raw)) - np.repeat(np.cumsum(size) - size, size)
+    return code[at >= DEPTH], word[at >= DEPTH]
+
+
+class SpellingModel:
+    """Restaurants of all contexts, with the seating of one sample."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray, seed: int, sweeps: int = 3):
+        rng = np.random.default_rng(seed)
+        self.levels = []
+        keys, customers = codes, counts.astype(np.int64)
+        chain = []
+        for depth in range(DEPTH, -1, -1):
+            key, child = np.unique(keys & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+            context, room = np.unique(key >> 8, return_inverse=True)
+            chain.append((key, child, context, room))
+            keys = key
+        # From long contexts to short ones; a table upstairs is a customer downstairs.
+        seats = []
+        for key, child, context, room in chain:
+            customers = np.bincount(child, customers, len(key)).astype(np.int64)
+            seats.append([customers, np.minimum(customers, 1)])
+            customers = seats[-1][1]
+        for _ in range(sweeps):
+            chance = self._chances(chain, seats)
+            customers = counts.astype(np.int64)
+            for step, (key, child, context, room) in enumerate(chain):
+                customers = np.bincount(child, customers, len(key)).astype(np.int64)
+                total = np.bincount(room, seats[step][1], len(context))
+                parent = chance[step + 1][chain[step + 1][1]] if step < DEPTH else 1 / 256
+                seats[step] = [customers, seat(customers, (STRENGTH + DISCOUNT * total[room]) * parent, DISCOUNT, rng)]
+                customers = seats[step][1]
+        for (key, _, context, room), (customers, tables) in zip(reversed(chain), reversed(seats)):
+            total = np.bincount(room, customers, len(context)) + STRENGTH
+            share = (STRENGTH + DISCOUNT * np.bincount(room, tables, len(context))) / total
+            self.levels.append((key, (customers - DISCOUNT * tables) / total[room], context, share))
+
+    @staticmethod
+    def _chances(chain, seats) -> list[np.ndarray]:
+        """Chance of each dish in its restaurant under the present seating, by level."""
+        found: list = [None] * (DEPTH + 1)
+        for step in range(DEPTH, -1, -1):
+            _, _, context, room = chain[step]
+            customers, tables = seats[step]
+            parent = found[step + 1][chain[step + 1][1]] if step < DEPTH else 1 / 256
+            fresh = STRENGTH + DISCOUNT * np.bincount(room, tables, len(context))
+            total = STRENGTH + np.bincount(room, customers, len(context))
+            found[step] = (customers - DISCOUNT * tables + fresh[room] * parent) / total[room]
+        return found
+
+    def log_chance(self, words: list[bytes]) -> np.ndarray:
+        """Natural logarithm of the chance of every word."""
+        code, word = spell(words)
+        distinct, place = np.unique(code, return_inverse=True)
+        chance = np.full(len(distinct), 1 / 256)
+        for depth, (key, own, context, share) in enumerate(self.levels):
+            if not len(key):
+                continue
+            gram = distinct & ((1 << 8 * (depth + 1)) - 1)
+            at = np.minimum(np.searchsorted(context, gram >> 8), len(context) - 1)
+            known = context[at] == gram >> 8
+            dish = np.minimum(np.searchsorted(key, gram), len(key) - 1)
+            served = np.where(key[dish] == gram, own[dish], 0.0)
+            chance = np.where(known, served + share[at] * chance, chance)
+        return np.bincount(word, np.log(chance)[place], len(words))
