@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
+import atexit
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC wall clock, adaptive execution with skew handling.
 JOB_CONF = {
@@ -41,23 +41,62 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster.
+    """The shared checkpoint folder of the cluster, read from ``spark.checkpoint.dir``.
 
-    Read from ``spark.checkpoint.dir``; only when the session has none (local runs and
-    tests) a fresh local folder is created and registered.
+    A session in local mode may lack the setting; it then gets a fresh local folder. On a
+    cluster a machine-local folder would be unreadable for other machines, so the setting is
+    required there.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    current = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
     if current:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(current)
         return current
-    local = tempfile.mkdtemp(prefix="shopharvest-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    master = context.master
+    if not (master == "local" or master.startswith("local[")):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shopharvest-ckpt-"))
+    return context.getCheckpointDir()
+
+
+# Scratch folders made by this process, removed when it ends.
+_made: list[tuple[SparkSession, str]] = []
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, never reused path under the shared checkpoint folder for intermediate tables."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, "shopharvest", f"{name}-{uuid.uuid4().hex}")
+    """A fresh, never reused path under the shared checkpoint folder for intermediate tables.
+
+    The folder is removed when the process ends, so tables read from it stay valid until then.
+    """
+    path = f"{checkpoint_dir(spark).rstrip('/')}/shopharvest-{name}-{uuid.uuid4().hex}"
+    if not _made:
+        atexit.register(_remove_scratch)
+    _made.append((spark, path))
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove one folder that ``scratch_path`` gave out in this process, once nothing reads it."""
+    if (spark, path) not in _made:
+        raise ValueError("not a scratch folder of this process")
+    _made.remove((spark, path))
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
+def _remove_scratch() -> None:
+    for spark, path in list(_made):
+        if spark.sparkContext._jsc is not None:
+            remove_scratch(spark, path)
+
+
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a scratch table and read it back.
+
+    Unlike ``checkpoint()`` this runs the plan once, keeps column pruning for later readers
+    and leaves Parquet files that survive the loss of any executor.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
