@@ -1,12 +1,17 @@
 """Text probabilities from a hierarchical Pitman-Yor language model.
 
-Words are dishes of one large restaurant. A new table there draws its word from a spelling model,
-itself a hierarchy of restaurants for ever shorter contexts of letters, so rare and unseen words get
-the chance that their letters deserve. Seatings are sampled by Gibbs, the two levels in turn, and the
-predictive probabilities of several samples are averaged.
-
-Counts cover all training texts. Documents are cut into slices whose distinct words are counted
-once, so that what moves between tasks are words of slices, not words of documents.
+Every word is a restaurant for the words that follow it. A new table there orders its word from one
+parent restaurant that all contexts share, and a new table of the parent from equal chances for all
+known words and one unknown word. Gibbs sampling decides which customers share tables, and the
+predictive probabilities of several seatings are averaged.
+
+All training texts are counted. Documents are cut into slices, and each slice sends its distinct
+pairs of words, packed, to the buckets that their first words belong to. A bucket holds all guests
+of its contexts, seats them and answers every slice. Contexts are thus seated side by side, each
+bucket judging the parent by the words it sees itself.
+
+A pair is known by 38 bits of its second word and 26 bits of the first beside the bucket; pairs that
+share these bits share their counts. Word counts use 64 bits.
 """
 
 from __future__ import annotations
@@ -16,198 +21,278 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopharvest.llm.spelling import SpellingModel, seat, spell
 from shopharvest.llm.tables import fold, read, slices, text_column
 from shopharvest.llm.words import split_words
 from shopharvest.session import write_once
 
-SLICE = 16 << 20
-STRENGTH = 100.0
+SLICE = 6 << 20
+DISCOUNT, STRENGTH = 0.75, 1.0
+ROOT_DISCOUNT = 0.5
+_U = np.uint64
+_WORD_BITS = 38
+
+
+def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+    """Sample how many tables the customers of each dish take when they come in one by one.
+
+    ``fresh`` is the weight of a new table: strength plus discount for each table of the
+    restaurant, times the chance of the dish in the parent. The first customers are drawn singly;
+    after that the wait for the next new table is drawn at once.
+    """
+    tables = np.minimum(customers, 1)
+    for seated in range(1, 17):
+        more = np.flatnonzero(customers > seated)
+        weight = fresh[more]
+        tables[more] += rng.random(len(more)) * (weight + seated - discount * tables[more]) < weight
+    open_ = np.flatnonzero(customers > 17)
+    seated = np.full(len(open_), 17.0)
+    while len(open_):
+        taken = seated - discount * tables[open_]
+        wait = np.exp(np.minimum(-np.log(1 - rng.random(len(open_))) / np.maximum(fresh[open_], 1e-300), 50.0))
+        seated = np.maximum(seated + 1, discount * tables[open_] + taken * wait)
+        on = seated <= customers[open_]
+        open_, seated = open_[on], seated[on]
+        tables[open_] += 1
+    return tables
+
+
+def _list(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
 def _word_slices(docs: DataFrame) -> DataFrame:
-    """Slices of documents: keys, folds, words of each and the distinct words with their counts."""
+    """Slices of documents: keys, folds and words of each, and the distinct words with their counts."""
 
     def cut(batches):
-        slice_id = TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 32
+        digest = xxhash.xxh3_64_intdigest
         for batch in slices(batches, "text", SLICE):
             texts = text_column(batch, "text")
             parts = split_words(texts)
             row = np.repeat(np.arange(len(texts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
             words = pc.list_flatten(parts).dictionary_encode()
-            raw = [w.encode().lower() for w in words.dictionary.to_pylist()]
-            # The empty word stands for the end of a text; splitting leaves some others behind.
-            names = {b"": 0}
-            code = np.fromiter((names.setdefault(w, len(names)) for w in raw), np.int64, len(raw))
-            word = code[words.indices.to_numpy(zero_copy_only=False)]
+            # The empty word, which splitting leaves here and there, stands for the end of a text.
+            hashed = [digest(w.encode().lower()) if w else 0 for w in words.dictionary.to_pylist()]
+            names, code = np.unique(np.array([0, *hashed], np.uint64), return_inverse=True)
+            word = code[1:][words.indices.to_numpy(zero_copy_only=False)]
             row, word = row[word > 0], word[word > 0]
             learn = batch.column("learn").to_numpy(zero_copy_only=False).astype(bool)
             seen = np.bincount(word[learn[row]], minlength=len(names))
             seen[0] = learn.sum()
-            counts = np.bincount(row, minlength=len(texts))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([slice_id], pa.int64()),
-                    _list(batch.column("key")),
-                    _list(batch.column("learn")),
-                    _list(pa.array(counts)),
-                    _list(pa.array(word.astype(np.int32))),
-                    _list(pa.array(list(names), pa.binary())),
-                    _list(pa.array(seen)),
-                ],
-                names=["slice", "keys", "learn", "counts", "places", "words", "seen"],
-            )
-            slice_id += 1
+            columns = [
+                batch.column("key"),
+                batch.column("learn"),
+                pa.array(np.bincount(row, minlength=len(texts))),
+                pa.array(word.astype(np.int32)),
+                pa.array(names.view(np.int64)),
+                pa.array(seen),
+            ]
+            names = ["slice", "keys", "learn", "counts", "places", "words", "seen"]
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *map(_list, columns)], names=names)
+            number += 1
 
     key = docs.schema["key"].dataType.simpleString()
     schema = (
         f"slice long, keys array<{key}>, learn array<boolean>, counts array<long>, places array<int>,"
-        " words array<binary>, seen array<long>"
+        " words array<long>, seen array<long>"
     )
     return write_once(docs.mapInArrow(cut, schema), "word-slices")
 
 
-def _list(values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def _pairs(batch: pa.RecordBatch, k: int, buckets: int):
+    """Words of a slice with ends, and its distinct pairs by bucket.
 
-
-class WordModel:
-    """The restaurant of words on top of one sampled spelling model."""
-
-    def __init__(self, spelling: SpellingModel, tokens: int, tables: int, discount: float, seed: int):
-        self.spelling, self.tokens, self.tables = spelling, tokens, tables
-        self.discount, self.seed = discount, seed
-
-    def tables_of(self, words: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Sampled tables of every word, and the weight of a new table for it."""
-        fresh = (STRENGTH + self.discount * self.tables) * np.exp(self.spelling.log_chance(words))
-        # The draw follows from the words alone, so a task that runs again draws the same.
-        seed = [self.seed, len(words), int(counts.sum() % (1 << 31))]
-        return seat(counts, fresh, self.discount, np.random.default_rng(seed)), fresh
-
-    def chance(self, words: list[bytes], counts: np.ndarray) -> np.ndarray:
-        tables, fresh = self.tables_of(words, counts)
-        return (counts - self.discount * tables + fresh) / (STRENGTH + self.tokens)
-
-
-def _fit(types: DataFrame, sweeps: int, kept: int, most_grams: int) -> tuple[list[WordModel], int, int]:
-    """Alternate between tables of words and spelling; return the last ``kept`` samples."""
-    known = types.where("count > 0")
-    total = known.agg(
-        F.sum("count").alias("tokens"),
-        F.count("*").alias("types"),
-        F.count_if(F.col("count") == 1).alias("once"),
-        F.count_if(F.col("count") == 2).alias("twice"),
-    ).first()
-    tokens, distinct = int(total["tokens"] or 0), int(total["types"])
-    discount = min(0.9, max(0.1, total["once"] / max(1, total["once"] + 2 * total["twice"])))
-    model, samples = None, []
+    Returns each token's place and document, its pair, and of all pairs bucket, key and count in
+    training texts.
+    """
+    n = batch.column("counts")[k].values.to_numpy()
+    word = np.zeros(int(n.sum()) + len(n), np.int64)
+    end = np.zeros(len(word), bool)
+    end[np.cumsum(n + 1) - 1] = True
+    word[~end] = batch.column("places")[k].values.to_numpy()
+    row = np.repeat(np.arange(len(n)), n + 1)
+    name = batch.column("words")[k].values.to_numpy().view(np.uint64)
+    before = np.concatenate([[0], word[:-1]])  # a text begins after the end of another
+    context = name[before] * _U(0x9E3779B97F4A7C15)
+    bucket = (context >> _U(40)) % _U(buckets)
+    key = (context & _U((1 << 26) - 1)) << _U(_WORD_BITS) | name[word] >> _U(64 - _WORD_BITS)
+    order = np.lexsort((key, bucket))
+    bucket, key = bucket[order], key[order]
+    first = np.concatenate([[True], (key[1:] != key[:-1]) | (bucket[1:] != bucket[:-1])])
+    pair = np.empty(len(word), np.int64)
+    pair[order] = np.cumsum(first) - 1
+    learn = batch.column("learn")[k].values.to_numpy(zero_copy_only=False)[row]
+    return word, row, pair, bucket[first], key[first], np.bincount(pair[learn], minlength=int(first.sum()))
+
+
+def _packed_log(value: np.ndarray) -> np.ndarray:
+    """Shares between 0 and 1 in 16 bits, to about a thousandth of their size; 0 stays 0."""
+    with np.errstate(divide="ignore"):
+        return np.where(value > 0, np.clip(65535 + np.log(value) * 1024, 1, 65535), 0).astype(np.uint16)
+
+
+def _unpacked(value: np.ndarray) -> np.ndarray:
+    return np.where(value > 0, np.exp((value.astype(float) - 65535) / 1024), 0.0)
+
+
+def _seat_bucket(key: np.ndarray, count: np.ndarray, sweeps: int, kept: int, seed: int):
+    """Own share of each pair, share left to the parent, and customers who ordered nothing from it."""
+    word, names = np.unique(key & _U((1 << _WORD_BITS) - 1), return_inverse=True)
+    room = np.unique(key >> _U(_WORD_BITS), return_inverse=True)[1]
+    guests = np.bincount(room, count) + STRENGTH
+    rng = np.random.default_rng(seed)
+    tables = np.minimum(count, 1)
+    own, left, spared = np.zeros(len(key)), np.zeros(len(key)), np.zeros(len(key))
     for sweep in range(sweeps):
-        sent = types.sparkSession.sparkContext.broadcast(model)
-
-        def grams(batches):
-            for batch in batches:
-                words = batch.column("word").to_pylist()
-                counts = batch.column("count").to_numpy().astype(np.int64)
-                tables = sent.value.tables_of(words, counts)[0] if sent.value else np.minimum(counts, 1)
-                code, word = spell(words)
-                code, place = np.unique(code, return_inverse=True)
-                n = np.bincount(place, tables[word], len(code)).astype(np.int64)
-                code, n = np.append(code, -1), np.append(n, tables.sum())
-                yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(n)], names=["code", "n"])
-
-        counted = known.select("word", "count").mapInArrow(grams, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-        found = counted.orderBy(F.col("code") >= 0, F.desc("n"), "code").limit(most_grams).toArrow()
-        code, n = found["code"].to_numpy(), found["n"].to_numpy()
-        spelling = SpellingModel(code[code >= 0], n[code >= 0], seed=sweep)
-        model = WordModel(spelling, tokens, int(n[code < 0].sum()), discount, seed=sweep)
-        samples.append(model)
-    return samples[-kept:], tokens, distinct
+        ordered = np.bincount(names, tables, len(word))
+        chance = (ordered / max(1.0, ordered.sum()))[names]
+        fresh = STRENGTH + DISCOUNT * np.bincount(room, tables)
+        tables = seat(count, fresh[room] * chance, DISCOUNT, rng)
+        if sweep >= sweeps - kept:
+            own += (count - DISCOUNT * tables) / guests[room] / kept
+            left += ((STRENGTH + DISCOUNT * np.bincount(room, tables)) / guests)[room] / kept
+            spared += (count - tables) / kept
+    return own, left, word, np.bincount(names, spared, len(word))
 
 
 def score_texts(
-    docs: DataFrame,
-    learn: Column,
-    sweeps: int = 3,
-    kept: int = 2,
-    most_grams: int = 1_000_000,
-    key: str = "doc_id",
-    text: str = "text",
+    docs: DataFrame, learn: Column, sweeps: int = 4, kept: int = 2, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Log10 probability of every text, learned from the rows that ``learn`` selects.
 
     Tokens are words with A-Z in lower case and one end for each text; null and empty texts have
     the end alone. Columns: ``key``, ``learn``, ``n_tokens``, ``n_known`` (tokens that occur in
     training texts), ``train_tokens``, ``base_score`` (a smoothed word-frequency model) and
-    ``score``; perplexity is ``10 ** (-score / n_tokens)``. Every row gives one row.
-
-    The spelling model is sent to all tasks. ``most_grams`` bounds it: of the groups of five
-    letters, the rarest beyond that number are left to shorter contexts.
+    ``score``; perplexity is ``10 ** (-score / n_tokens)``. Every row gives one row. In both scores
+    all words that training texts lack count as one unknown word.
     """
-    parts = _word_slices(docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn")))
+    named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    parts = _word_slices(named)
+    buckets = max(16, 2 * parts.count())  # what a bucket gathers stays the same for any input
+
+    def send(batches):
+        for batch in batches:
+            for k in range(batch.num_rows):
+                *_, bucket, pairs, count = _pairs(batch, k, buckets)
+                edge = np.searchsorted(bucket, np.arange(buckets + 1)).tolist()
+                used = [b for b in range(buckets) if edge[b] < edge[b + 1]]
+                count = count.astype("<u4")
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([batch.column("slice")[k].as_py()] * len(used), pa.int64()),
+                        pa.array(used, pa.int64()),
+                        pa.array([pairs[edge[b] : edge[b + 1]].tobytes() for b in used], pa.binary()),
+                        pa.array([count[edge[b] : edge[b + 1]].tobytes() for b in used], pa.binary()),
+                    ],
+                    names=["slice", "bucket", "pairs", "count"],
+                )
+
+    def seat_all(table: pa.Table) -> pa.Table:
+        names, sizes = table["slice"].to_pylist(), [len(x) // 8 for x in table["pairs"].to_pylist()]
+        pairs, place = np.unique(np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint64), return_inverse=True)
+        count = np.frombuffer(b"".join(table["count"].to_pylist()), "<u4")
+        total = np.bincount(place, count, len(pairs)).astype(np.int64)
+        bucket = table["bucket"][0].as_py()
+        own, left, word, spared = _seat_bucket(pairs, total, sweeps, kept, bucket)
+        answer = np.stack([_packed_log(own)[place], _packed_log(left)[place]])
+        ends = np.cumsum(sizes).tolist()
+        packed = [answer[:, e - n : e].tobytes() for e, n in zip(ends, sizes)]
+        some = spared > 0
+        # Slice -1: customers of each word that ordered nothing from the parent.
+        packed.append(word[some].tobytes() + spared[some].tobytes())
+        columns = [pa.array([*names, -1], pa.int64()), pa.array([bucket] * len(packed), pa.int64()), pa.array(packed, pa.binary())]
+        return pa.table(columns, names=["slice", "bucket", "answer"])
+
+    sent = parts.select("slice", "learn", "counts", "places", "words").mapInArrow(
+        send, "slice long, bucket long, pairs binary, count binary"
+    )
+    seated = write_once(
+        sent.groupBy("bucket").applyInArrow(seat_all, "slice long, bucket long, answer binary"), "seated-pairs"
+    )
+
+    def spare(batches):
+        for batch in batches:
+            for packed in batch.column("answer").to_pylist():
+                half = len(packed) // 2
+                word, n = np.frombuffer(packed[:half], np.int64), np.frombuffer(packed[half:])
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], names=["short", "spared"])
+
+    # Words of slices meet all their counts, and what their customers spared the parent.
     words = parts.select("slice", F.posexplode(F.arrays_zip("words", "seen")).alias("place", "x"))
-    same = Window.partitionBy("word")
+    words = words.select(
+        F.shiftrightunsigned(F.col("x.words"), 64 - _WORD_BITS).alias("short"),
+        "slice",
+        "place",
+        F.col("x.words").alias("word"),
+        F.col("x.seen").alias("seen"),
+        F.lit(0.0).alias("spared"),
+    )
+    spared = seated.where("slice < 0").select("answer").mapInArrow(spare, "short long, spared double")
+    spared = spared.groupBy("short").agg(F.sum("spared").alias("spared"))
+    nothing = [F.lit(None).cast("long").alias(name) for name in ("slice", "place", "word")]
+    same_short, same = Window.partitionBy("short"), Window.partitionBy("short", "word")
     counted = (
-        words.select("slice", "place", F.col("x.words").alias("word"), F.col("x.seen").alias("seen"))
+        words.union(spared.select("short", *nothing, F.lit(0), "spared"))
+        .withColumn("spared", F.sum("spared").over(same_short))
         .withColumn("count", F.sum("seen").over(same))
         .withColumn("first", F.row_number().over(same.orderBy("slice")) == 1)
-        .drop("seen")
+        .where("slice is not null")
+        .withColumn("orders", F.when(F.col("count") > 0, F.greatest(F.round(F.col("count") - F.col("spared")), F.lit(1))).otherwise(0).cast("long"))
+        .select("slice", "place", "count", "orders", "first")
     )
     counted = write_once(counted, "word-counts")
-    samples, tokens, distinct = _fit(counted.where("first"), sweeps, kept, most_grams)
-    sent = docs.sparkSession.sparkContext.broadcast(samples)
-
-    def chances(batches):
-        for batch in batches:
-            names, counts = batch.column("word").dictionary_encode(), batch.column("count").to_numpy().astype(np.int64)
-            index = names.indices.to_numpy()
-            count = np.zeros(len(names.dictionary), np.int64)
-            count[index] = counts
-            word = names.dictionary.to_pylist()
-            chance = np.mean([m.chance(word, count) for m in sent.value], axis=0)
-            value = pa.array(np.log10(np.maximum(chance, 1e-300))[index])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("slice"), batch.column("place"), batch.column("count"), value],
-                names=["slice", "place", "count", "value"],
-            )
-
-    valued = counted.select("slice", "place", "word", "count").mapInArrow(
-        chances, "slice long, place int, count long, value double"
+    total = (
+        counted.where("first and count > 0")
+        .agg(F.sum("count").alias("tokens"), F.count("*").alias("types"), F.sum("orders").alias("orders"))
+        .first()
     )
-    answers = valued.groupBy("slice").agg(F.collect_list(F.struct("place", "count", "value")).alias("answer"))
+    tokens, types, orders = int(total["tokens"] or 0), int(total["types"]), int(total["orders"] or 0)
+    answers = counted.groupBy("slice").agg(F.collect_list(F.struct("place", "count", "orders")).alias("words_found"))
+    replies = seated.where("slice >= 0").groupBy("slice").agg(F.collect_list(F.struct("bucket", "answer")).alias("pairs_found"))
     kind = docs.schema[key].dataType.simpleString()
-    floor = math.log10(tokens + 0.5 * (distinct + 1))
+    floor = math.log10(tokens + 0.5 * (types + 1))
+    # In the parent every known word has about this many tables beyond its first.
+    chance = 1 / (types + 1)
 
     def add_up(batches):
         for batch in batches:
             for k in range(batch.num_rows):
-                answer = batch.column("answer")[k].values
-                place = answer.field("place").to_numpy()
-                count, value = np.zeros(len(place), np.int64), np.zeros(len(place))
-                count[place], value[place] = answer.field("count").to_numpy(), answer.field("value").to_numpy()
+                found = batch.column("words_found")[k].values
+                place = found.field("place").to_numpy()
+                count, ordered = np.zeros((2, len(place)), np.int64)
+                count[place], ordered[place] = found.field("count").to_numpy(), found.field("orders").to_numpy()
                 base = np.log10(count + 0.5) - floor
-                n = batch.column("counts")[k].values.to_numpy()
-                row, word = np.repeat(np.arange(len(n)), n), batch.column("places")[k].values.to_numpy()
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("keys")[k].values,
-                        batch.column("learn")[k].values,
-                        pa.array(n + 1),
-                        pa.array(np.bincount(row, count[word] > 0, len(n)).astype(np.int64) + int(count[0] > 0)),
-                        pa.array(np.full(len(n), tokens)),
-                        pa.array(np.bincount(row, base[word], len(n)) + base[0]),
-                        pa.array(np.bincount(row, value[word], len(n)) + value[0]),
-                    ],
-                    names=[key, "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+                held = ordered - ROOT_DISCOUNT * np.minimum(ordered, 1)
+                parent = (held + (STRENGTH + ROOT_DISCOUNT * types) * chance) / (STRENGTH + max(orders, types))
+                word, row, pair, bucket, _, _ = _pairs(batch, k, buckets)
+                own, left = np.zeros(len(bucket)), np.ones(len(bucket))
+                edge = np.searchsorted(bucket, np.arange(buckets + 1)).tolist()
+                for reply in batch.column("pairs_found")[k].as_py():
+                    b, answer = reply["bucket"], np.frombuffer(reply["answer"], np.uint16).reshape(2, -1)
+                    own[edge[b] : edge[b + 1]], left[edge[b] : edge[b + 1]] = _unpacked(answer)
+                value = np.log10(own[pair] + left[pair] * parent[word])
+                n = np.bincount(row)
+                columns = [
+                    batch.column("keys")[k].values,
+                    batch.column("learn")[k].values,
+                    pa.array(n),
+                    pa.array(np.bincount(row, count[word] > 0).astype(np.int64)),
+                    pa.array(np.full(len(n), tokens)),
+                    pa.array(np.bincount(row, base[word])),
+                    pa.array(np.bincount(row, value)),
+                ]
+                names = [key, "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return (
-        parts.select("slice", "keys", "learn", "counts", "places")
+        parts.select("slice", "keys", "learn", "counts", "places", "words")
         .join(answers, "slice")
+        .join(replies, "slice")
         .drop("slice")
         .mapInArrow(
             add_up,

@@ -27,7 +27,9 @@ from shopharvest.llm.words import mixed, shingle_sets
 from shopharvest.session import write_once
 
 SKETCH_BYTES = 128
-BLOCK = 4096  # classes of a group that are compared in one task
+BLOCK = 4096  # classes of a group that are compared in one task, at ...
+SHINGLES_OF_CLASS = 256  # ... this many shingles each; with larger sets they are fewer
+SLICE = 2 << 20  # bytes of text whose shingles are made at once
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -50,7 +52,7 @@ def frequent_shingles(docs: DataFrame, text: str, size: int, most: int = 500_000
     """
 
     def count(batches):
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SLICE):
             found, times = np.unique(shingle_sets(text_column(batch, text), size)[0], return_counts=True)
             often = times >= 3
             yield pa.RecordBatch.from_arrays([_signed(found[often]), pa.array(times[often])], names=["shingle", "n"])
@@ -109,7 +111,7 @@ def _cells(rows: DataFrame, group: str, groups: DataFrame) -> DataFrame:
     A larger group is cut into parts that meet pairwise, so no task holds more than two parts.
     ``groups`` has the number of classes of every group in ``size``.
     """
-    parts = F.ceil(F.col("size") / BLOCK)
+    parts = F.greatest(F.ceil(F.col("size") / BLOCK), F.lit(1))
     own, other = F.pmod(F.xxhash64("class"), F.col("parts")), F.col("other")
     placed = rows.join(groups.select(group, parts.alias("parts")), group).withColumn("own", own)
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
@@ -160,7 +162,7 @@ def similar_classes(docs: DataFrame, percent: int = 90, size: int = 3, key: str
     order = docs.sparkSession.sparkContext.broadcast((frequent[by_value], by_value))
 
     def summarize(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             shingles, counts = shingle_sets(text_column(batch, "text"), size)
             frequent, rank = order.value
             row, first = _first_shingles(shingles, counts, frequent, rank, percent)
@@ -216,13 +218,14 @@ def similar_classes(docs: DataFrame, percent: int = 90, size: int = 3, key: str
     near = met.select("shingle", "i", "j", "class", "n", "sketch").mapInArrow(gather, "a long, b long").distinct()
     groups = connected_components(near).withColumnRenamed("node", "class").withColumnRenamed("component", "group")
 
-    sizes = groups.groupBy("group").agg(F.count("*").alias("size"))
-    cells = _cells(groups, "group", sizes)
+    groups = groups.join(one_each.select("class", "n"), "class")
+    sizes = groups.groupBy("group").agg((F.sum("n") / SHINGLES_OF_CLASS).alias("size"))
+    cells = _cells(groups.drop("n"), "group", sizes)
     members = write_once(classes.join(cells, "class").select("key", "class", "group", "i", "j"), "cells")
     texts = docs.join(members, "key").select("group", "i", "j", "class", "text")
 
     def sets(batches):
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             shingles, counts = shingle_sets(text_column(batch, "text"), size)
             raw, ends = memoryview(shingles.tobytes()), np.cumsum(counts).tolist()
             packed = [bytes(raw[8 * (e - n) : 8 * e]) for e, n in zip(ends, counts.tolist())]
@@ -244,7 +247,7 @@ def similar_classes(docs: DataFrame, percent: int = 90, size: int = 3, key: str
                 for a, b in _product_links(list(distinct.values()), percent):
                     yield name[a], name[b]
 
-        for batch in batches:
+        for batch in slices(batches, "found"):
             out = []
             for *here, name, packed in zip(*(c.to_pylist() for c in batch.columns)):
                 if here != current:
