@@ -6,8 +6,8 @@ union. The join never forms all pairs:
 1. Equal sets are one class. Everything below works on classes.
 2. Two linked classes share one of the first few shingles of their sets, whatever common order the
    shingles are taken in; the number follows from the size of a set. Frequent shingles come last.
-3. Classes that share such a shingle are compared by short parity sketches, whose distance never
-   exceeds the number of shingles that differ. Those that may link are gathered into groups.
+3. Classes that share such a shingle are compared by short sketches that show the similarity of
+   two sets roughly. Those that may link are gathered into groups.
 4. Each group of classes that may link is one block of a sparse matrix of documents by shingles.
    Its product with its own columns counts the shared shingles, one column at a time, over the
    classes that are not reached yet. Large groups are cut into blocks that meet pairwise.
@@ -26,11 +26,14 @@ from shopharvest.llm.tables import read, slices, text_column
 from shopharvest.llm.words import mixed, shingle_sets
 from shopharvest.session import write_once
 
-SKETCH_BYTES = 128
+HASHES = 64  # places of a sketch
 BLOCK = 4096  # classes of a group that are compared in one task, at ...
 SHINGLES_OF_CLASS = 256  # ... this many shingles each; with larger sets they are fewer
 SLICE = 2 << 20  # bytes of text whose shingles are made at once
 
+_ORDERS = np.random.default_rng(5).integers(0, 1 << 63, HASHES).astype(np.uint64)
+_ODD = np.random.default_rng(6).integers(0, 1 << 63, HASHES).astype(np.uint64) | np.uint64(1)
+
 
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
@@ -75,30 +78,32 @@ def _first_shingles(shingles, counts, frequent, rank, percent):
 
 
 def _sketches(shingles: np.ndarray, counts: np.ndarray) -> list[bytes]:
-    """Parity of the number of shingles that fall on each of 1024 bits."""
-    bits = SKETCH_BYTES * 8
-    row = np.repeat(np.arange(len(counts)), counts)
-    place = row * bits + (mixed(shingles) >> np.uint64(54)).astype(np.int64)
-    parity = np.bincount(place, minlength=len(counts) * bits).astype(np.uint8) & 1
-    return [x.tobytes() for x in np.packbits(parity.reshape(len(counts), bits), axis=1)]
+    """For each of HASHES orders of all shingles, 16 bits of the first one that a set has."""
+    filled = np.flatnonzero(counts)
+    sketch = np.zeros((len(counts), HASHES), np.uint16)
+    starts = (np.cumsum(counts) - counts)[filled]
+    spread = mixed(shingles)
+    for k in range(HASHES if len(filled) else 0):
+        first = np.minimum.reduceat((spread ^ _ORDERS[k]) * _ODD[k], starts)
+        sketch[filled, k] = mixed(first) & np.uint64(0xFFFF)
+    return [x.tobytes() for x in sketch]
 
 
 def _sketch_links(classes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, percent: int) -> list[tuple]:
     """Links that connect all classes of one bucket that may be similar, one fewer than classes.
 
-    Of two similar sets at most ``reach`` shingles differ, and so do at most as many bits.
+    Sketches agree in each place with a chance equal to the similarity. Similar sets agree in
+    fewer places than ``least``, seven standard deviations below the mean, with a chance of 1e-8.
     """
-    reach = sizes * (100 - percent) // percent + 1
+    share = percent / 100
+    least = int(share * HASHES - 7 * (share * (1 - share) * HASHES) ** 0.5)
     left = np.arange(len(classes))
     links = []
     while len(left) > 1:
         reached, left = [int(left[0])], left[1:]
         while reached and len(left):
             one = reached.pop()
-            apart = np.bitwise_count(sketches[left] ^ sketches[one]).sum(1, dtype=np.int64)
-            near = (apart <= np.minimum(reach[left], reach[one])) & (
-                np.minimum(sizes[left], sizes[one]) * 100 >= np.maximum(sizes[left], sizes[one]) * percent
-            )
+            near = (sketches[left] == sketches[one]).sum(1) >= least
             links += [(classes[one], c) for c in classes[left[near]].tolist()]
             reached += left[near].tolist()
             left = left[~near]
@@ -205,7 +210,7 @@ def similar_classes(docs: DataFrame, percent: int = 90, size: int = 3, key: str
 
     def joined(batch, starts):
         if batch.num_rows:
-            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+            sketch = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint16).reshape(batch.num_rows, -1)
             name, n = batch.column("class").to_numpy(), batch.column("n").to_numpy()
             found = set()
             for start, end in zip(starts.tolist(), [*starts[1:].tolist(), batch.num_rows]):
