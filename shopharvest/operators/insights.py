@@ -70,8 +70,8 @@ def export_listing_reconciliation(export: DataFrame, latest: DataFrame, listings
         F.count(F.lit(1)).alias("_listing_rows"), F.count_distinct("card_no").alias("_listing_cards")
     )
     matched = latest.select(*CARD).join(resolved.select(*CARD), CARD).groupBy(*RUN).agg(F.count(F.lit(1)).alias("matched"))
-    out = export_cards
-    for part in (export_rows, listed, listing_rows, matched):
+    out = export.select(*RUN).distinct()
+    for part in (export_cards, export_rows, listed, listing_rows, matched):
         out = out.join(part, RUN, "full_outer")
 
     def z(c: str) -> Column:
@@ -146,7 +146,7 @@ def open_treatments(treatments: DataFrame) -> DataFrame:
         F.array_position("headers", REMAINING_HEADER) > 0
     )
     remaining_text = by_name(REMAINING_HEADER)
-    remaining = F.when(remaining_text.rlike(r"^[+-]?[0-9]{1,9}$"), remaining_text.try_cast("int"))
+    remaining = F.when(remaining_text.rlike(r"^[+-]?[0-9]+$"), remaining_text.try_cast("int"))
     rows = treatments.filter(has_all).select(
         *RUN, "page_no", "row_no", by_name(CARD_HEADER).alias("card_no"), by_name(PACKAGE_HEADER).alias("package"),
         remaining.alias("remaining"),

@@ -278,22 +278,23 @@ def parse_tree_full(html: str) -> _Node:
 
 
 def _cell_entries(cell: _Node) -> list:
+    """Texts and elements below a cell in document order, each with its path."""
     out = []
-
-    def walk(node: _Node, path: str):
-        counts = {}
-        for child in node.children:
-            if isinstance(child, str):
-                out.append({"path": path, "attrs": None, "text": child})
-                continue
+    open_nodes = [(iter(cell.children), "", {})]
+    while open_nodes:
+        children, path, counts = open_nodes[-1]
+        child = next(children, None)
+        if child is None:
+            open_nodes.pop()
+        elif isinstance(child, str):
+            out.append({"path": path, "attrs": None, "text": child})
+        else:
             counts[child.tag] = counts.get(child.tag, 0) + 1
             cpath = f"{child.tag}[{counts[child.tag]}]"
             if path:
                 cpath = f"{path}/{cpath}"
             out.append({"path": cpath, "attrs": list(child.attrs.items()), "text": None})
-            walk(child, cpath)
-
-    walk(cell, "")
+            open_nodes.append((iter(child.children), cpath, {}))
     return out
 
 
@@ -310,9 +311,12 @@ def flatten(root: _Node, with_tables: bool = True, with_elements: bool = True) -
     table_of = {}
     cell_of = {}
 
-    def walk(node: _Node, parent_idx: int, ancestors: list, table_ctx, cell_ctx):
-        nonlocal count
-        for child in node.children:
+    # Elements whose children are being visited: node, its index and record, table and cell around.
+    open_nodes = [(root, iter(root.children), -1, None, None, None)]
+    ancestors = []
+    while open_nodes:
+        node, children, parent_idx, node_rec, table_ctx, cell_ctx = open_nodes[-1]
+        for child in children:
             if isinstance(child, str):
                 continue
             idx = count
@@ -364,12 +368,14 @@ def flatten(root: _Node, with_tables: bool = True, with_elements: bool = True) -
             elif tag in ("td", "th") and id(child) in cell_of:
                 next_cell = cell_of[id(child)]
             ancestors.append(child)
-            walk(child, idx, ancestors, next_table, next_cell)
-            ancestors.pop()
-            if rec is not None:
-                rec["end"] = count - 1
-
-    walk(root, -1, [], None, None)
+            open_nodes.append((child, iter(child.children), idx, rec, next_table, next_cell))
+            break
+        else:
+            open_nodes.pop()
+            if node_rec is not None:
+                node_rec["end"] = count - 1
+            if ancestors:
+                ancestors.pop()
     return tables, elements
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from shopharvest.functions import text as tx
 from shopharvest.operators import dom
 from shopharvest.operators.pages import keep_current, parsed_kind
-from shopharvest.session import checkpoint_dir
+from shopharvest.session import write_once
 
 RUN = ["tenant", "run_id"]
 CARD = ["tenant", "run_id", "card_no"]
@@ -62,13 +62,14 @@ SETTLED = "已还清"
 UNPAID = "未还清"
 
 
-# Paths inside the member row's card cell (cell 6): its inner table's rows and their cells.
-_CARD_LINK = dom.child_path(dom.step("table"), dom.step("tr"), dom.step("td", 1), dom.step("a"))
-_CARD_NAME = dom.child_path(dom.step("table"), dom.step("tr"), dom.step("td", 2))
-_CARD_TYPE = dom.subtree_path(dom.step("table"), dom.step("tr"), dom.step("td", 3))
-_DISCOUNT = dom.child_path(dom.step("table"), dom.step("tr"), dom.step("td", 4))
+# Paths inside the member row's card cell (cell 6): a listing takes the first row of its inner
+# table for the card's fields, and the balances of all rows.
+_CARD_LINK = dom.child_path(dom.step("table", 1), dom.step("tr", 1), dom.step("td", 1), dom.step("a"))
+_CARD_NAME = dom.child_path(dom.step("table", 1), dom.step("tr", 1), dom.step("td", 2))
+_CARD_TYPE = dom.subtree_path(dom.step("table", 1), dom.step("tr", 1), dom.step("td", 3))
+_DISCOUNT = dom.child_path(dom.step("table", 1), dom.step("tr", 1), dom.step("td", 4))
 _BALANCES = dom.subtree_path(dom.step("table"), dom.step("tr"), dom.step("td", 7))
-_EXPIRES = dom.child_path(dom.step("table"), dom.step("tr"), dom.step("td", 9))
+_EXPIRES = dom.child_path(dom.step("table", 1), dom.step("tr", 1), dom.step("td", 9))
 
 
 def _nonnull(arr: Column) -> Column:
@@ -434,8 +435,7 @@ class MemberJob:
     def overdraft(self) -> DataFrame:
         followed = member_overdraft(self.rows, self.links, self.ledger_totals)
         if self.materialize:
-            checkpoint_dir(followed.sparkSession)
-            followed = followed.checkpoint(eager=True)
+            followed = write_once(followed, "followed-listings")
         return followed
 
     @cached_property

@@ -32,7 +32,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: st
 
 def clear_partition(spark, path: str, schema, column: str, value: str, fmt: str = "parquet") -> None:
     """Replace one partition folder (``<path>/<column>=<value>``) with an empty table."""
-    target = os.path.join(path, f"{column}={value}")
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    target = os.path.join(path, f"{column}={escape(value)}")
     empty = spark.createDataFrame([], schema)
     writer = empty.write.mode("overwrite")
     if fmt == "csv":

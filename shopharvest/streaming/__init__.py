@@ -11,10 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# Upper bound, in seconds, for draining the available input of one run of a stream.
-AWAIT_SECONDS = 600
-
-
 def read_stream(spark: SparkSession, path: str, schema, max_files: int | None = None) -> DataFrame:
     """A Parquet table as a streaming DataFrame.
 
@@ -32,9 +28,13 @@ def read_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     return reader.parquet(path)
 
 
-def drain(query: StreamingQuery, seconds: int = AWAIT_SECONDS) -> None:
-    """Wait for an ``availableNow`` query to finish, failing loudly instead of hanging."""
-    finished = query.awaitTermination(seconds)
+def drain(query: StreamingQuery, seconds: int | None = None) -> None:
+    """Wait until an ``availableNow`` query has worked off its input, for ``seconds`` at most if given."""
+    finished = True
+    if seconds is None:
+        query.awaitTermination()
+    else:
+        finished = query.awaitTermination(seconds)
     if not finished:
         query.stop()
         raise TimeoutError(f"stream {query.name or query.id} did not drain within {seconds}s")
