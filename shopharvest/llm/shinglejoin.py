@@ -154,6 +154,25 @@ def _product_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     return links
 
 
+def _likely_members(docs: DataFrame, members: DataFrame, bits: int = 1 << 24) -> DataFrame:
+    """Drop documents that are in no group before their text is moved.
+
+    Members are marked in a bitmap of fixed size by a hash of their key; a few others pass as well.
+    """
+    place = F.pmod(F.xxhash64("key"), F.lit(bits))
+    marks = members.select(place.alias("at")).select((F.col("at") / 64).cast("long").alias("word"), (F.col("at") % 64).cast("int").alias("bit"))
+    marks = marks.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[marks["word"].to_numpy()] = marks["bits"].to_numpy()
+    sent = docs.sparkSession.sparkContext.broadcast(np.unpackbits(bitmap.view(np.uint8), bitorder="little").astype(bool))
+
+    def marked(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(sent.value[batch.column("at").to_numpy()])).drop_columns(["at"])
+
+    return docs.withColumn("at", place).mapInArrow(marked, docs.schema)
+
+
 def similar_classes(docs: DataFrame, percent: int = 90, size: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -227,7 +246,7 @@ def similar_classes(docs: DataFrame, percent: int = 90, size: int = 3, key: str
     sizes = groups.groupBy("group").agg((F.sum("n") / SHINGLES_OF_CLASS).alias("size"))
     cells = _cells(groups.drop("n"), "group", sizes)
     members = write_once(classes.join(cells, "class").select("key", "class", "group", "i", "j"), "cells")
-    texts = docs.join(members, "key").select("group", "i", "j", "class", "text")
+    texts = _likely_members(docs, members).join(members, "key").select("group", "i", "j", "class", "text")
 
     def sets(batches):
         for batch in slices(batches, "text", SLICE):
