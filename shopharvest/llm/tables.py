@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import shutil
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,23 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 4 << 20
 
 
+_sent_to: set[str] = set()
+
+
+def send_package(spark: SparkSession) -> None:
+    """Send this package to the executors once, so that they need no installed copy."""
+    context = spark.sparkContext
+    if context.applicationId not in _sent_to:
+        _sent_to.add(context.applicationId)
+        # Spark's own folder for files to send; it goes when the session ends.
+        target = Path(SparkFiles.getRootDirectory(), "packages", "shopharvest")
+        package = Path(__file__).parents[1]
+        context.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One of the text tables (``<folder>/<table>.parquet``)."""
+    send_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
