@@ -256,7 +256,8 @@ def score_texts(
     replies = seated.where("slice >= 0").groupBy("slice").agg(F.collect_list(F.struct("bucket", "answer")).alias("pairs_found"))
     kind = docs.schema[key].dataType.simpleString()
     floor = math.log10(tokens + 0.5 * (types + 1))
-    # In the parent every known word has about this many tables beyond its first.
+    # Where the parent orders from: every known word and one unknown word alike. In the parent
+    # itself each known word is taken to have one table.
     chance = 1 / (types + 1)
 
     def add_up(batches):
