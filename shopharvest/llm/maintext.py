@@ -1,9 +1,10 @@
 """Main text of web pages by a style tree of each site.
 
 The pages of a host are laid over each other: elements with the same place and styling become one
-node of the site's tree. A node whose content repeats from page to page carries little
+node of the site's tree. A node with the same content on most of its pages carries little
 information, and so do nodes that by their kind serve the page rather than its text (menus,
-adverts, forms). Branches below such nodes are removed from every page; the rest is its text.
+adverts, forms). Both are removed from every page; the rest is its text. Headings and paragraphs of
+an article stay even if they repeat, as copies of an article and fixed section titles are text too.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ _INLINE = set(
 )
 # Opening one of these ends an open element of the same group.
 _ENDS = {tag: group for group in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for tag in group}
+# Inside an article or main part these hold its text, however often it repeats.
+_TEXT = set("article main h1 h2 h3 h4 h5 h6 p li dt dd td th caption figcaption blockquote pre".split())
 _SERVES_PAGE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
 _SERVICE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
@@ -47,8 +50,9 @@ _SERVICE_WORDS = set(
 )
 
 
-def page_blocks(html: str) -> list[tuple[int, bool, str]]:
-    """Blocks of text in page order: style node, whether its kind belongs to the text, and text.
+def page_blocks(html: str) -> list[tuple[int, bool, bool, str]]:
+    """Blocks of text in page order: style node, whether its kind belongs to the text, whether it
+    does so even if it repeats, and text.
 
     A style node is a hash of the tags and styling from the top of the page. If the page has an
     article or a main part, only blocks inside it belong to the text.
@@ -60,8 +64,8 @@ def page_blocks(html: str) -> list[tuple[int, bool, str]]:
     def end_block():
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            _, node, useful, inside = stack[-1]
-            blocks.append((node, useful, inside, text))
+            tag, node, useful, inside = stack[-1]
+            blocks.append((node, useful, inside, inside and tag in _TEXT, text))
         pieces.clear()
 
     while at < size:
@@ -114,8 +118,8 @@ def page_blocks(html: str) -> list[tuple[int, bool, str]]:
         node = zlib.crc32(f"{tag} {styles.get('class', '')}".encode("utf-8", "replace"), node)
         stack.append((tag, node, useful and not service, inside or tag in ("article", "main")))
     end_block()
-    article = any(inside and useful for _, useful, inside, _ in blocks)
-    return [(node, useful and inside >= article, text) for node, useful, inside, text in blocks]
+    article = any(inside and useful for _, useful, inside, _, _ in blocks)
+    return [(node, useful and inside >= article, firm, text) for node, useful, inside, firm, text in blocks]
 
 
 _ENDS_WITH = {tag: tuple(t for t, g in _ENDS.items() if g == group) for tag, group in _ENDS.items()}
@@ -124,9 +128,9 @@ _ENDS_WITH = {tag: tuple(t for t, g in _ENDS.items() if g == group) for tag, gro
 def site_nodes(pages: DataFrame, least_pages: int = 8, lowest: float = 0.3) -> DataFrame:
     """Style nodes of each site that carry little information: ``site`` and an array ``low``.
 
-    The importance of a node is the entropy of its content over the pages that have it, as a share
-    of the highest entropy possible. It counts as low below ``lowest`` of the most important node
-    of the same site, so a site of equal pages keeps its text. Nodes on fewer than
+    The importance of a node is the share of its pages that do not carry its most frequent content,
+    which does not depend on the size of the site. It counts as low below ``lowest`` of the most
+    important node of the same site, so a site of equal pages keeps its text. Nodes on fewer than
     ``least_pages`` pages are kept.
     """
 
@@ -135,7 +139,7 @@ def site_nodes(pages: DataFrame, least_pages: int = 8, lowest: float = 0.3) -> D
             rows = []
             for site, html in zip(batch.column("site").to_pylist(), batch.column("html").to_pylist()):
                 content: dict[int, int] = {}
-                for node, useful, text in page_blocks(html or ""):
+                for node, useful, _, text in page_blocks(html or ""):
                     if useful:
                         content[node] = zlib.crc32(text.encode("utf-8", "replace"), content.get(node, 0))
                 rows += [(site, node, value) for node, value in content.items()]
@@ -148,10 +152,8 @@ def site_nodes(pages: DataFrame, least_pages: int = 8, lowest: float = 0.3) -> D
 
     seen = pages.mapInArrow(contents, "site string, node long, content long")
     equal = seen.groupBy("site", "node", "content").agg(F.count("*").alias("n"))
-    nodes = equal.groupBy("site", "node").agg(F.sum("n").alias("pages"), F.sum(F.col("n") * F.log("n")).alias("repeated"))
-    nodes = nodes.where(F.col("pages") >= least_pages).withColumn(
-        "importance", 1 - F.col("repeated") / (F.col("pages") * F.log("pages"))
-    )
+    nodes = equal.groupBy("site", "node").agg(F.sum("n").alias("pages"), F.max("n").alias("most"))
+    nodes = nodes.where(F.col("pages") >= least_pages).withColumn("importance", 1 - F.col("most") / F.col("pages"))
     best = nodes.groupBy("site").agg(F.max("importance").alias("best"))
     low = nodes.join(best, "site").where(F.col("importance") < lowest * F.col("best"))
     return low.groupBy("site").agg(F.collect_list("node").alias("low"))
@@ -177,7 +179,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", te
             texts = []
             for page, drop in zip(batch.column(html).to_pylist(), batch.column("low").to_pylist()):
                 drop = set(drop or ())
-                kept = [t for node, useful, t in page_blocks(page or "") if useful and node not in drop]
+                kept = [t for node, useful, firm, t in page_blocks(page or "") if useful and (firm or node not in drop)]
                 texts.append(" ".join(kept))
             own = [batch.column(name) for name in columns]
             yield pa.RecordBatch.from_arrays([*own, pa.array(texts, pa.string())], names=schema.names)

@@ -147,6 +147,17 @@ def test_repeated_blocks_of_a_site_are_removed(spark):
     assert {r["text"] for r in maintext.extract_main_text(pages).collect()} == {f"own text {k}" for k in range(12)}
 
 
+def test_varied_blocks_and_repeated_article_text_stay_on_large_sites(spark):
+    def html(k):
+        if k % 2:
+            return f"<div class=x>section {k % 5}</div><div class=y>own text {k}</div><div class=z>same words</div>"
+        return f"<article><h2>same title</h2><p>own text {k}</p><div class=z>same words</div></article>"
+
+    pages = spark.range(1000).rdd.map(lambda r: (r[0], "http://a.org/", html(r[0]))).toDF("page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in maintext.extract_main_text(pages).collect()}
+    assert got == {k: f"section {k % 5} own text {k}" if k % 2 else f"same title own text {k}" for k in range(1000)}
+
+
 def test_text_probabilities_count_all_training_texts(spark, docs, texts):
     rows = languagemodel.score_texts(docs, F.col("doc_id") % 3 != 0).orderBy("doc_id").collect()
     words = [[w for w in (t or "").replace("\n", " ").replace("\t", " ").lower().split(" ") if w] for t in texts]
