@@ -31,6 +31,8 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 # Elements whose content is not text of the page.
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "select", "object"}
+# Of these, the ones that may close themselves (<svg/>); without any end they hide nothing after them.
+_DRAWN = {"svg", "math"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 # Elements inside a line of text; all others begin and end a block.
 _INLINE = set(
@@ -60,6 +62,7 @@ def page_blocks(html: str) -> list[tuple[int, bool, bool, str]]:
     stack: list[tuple[str, int, bool, bool]] = [("", 0, True, False)]  # tag, node, useful, in article
     blocks, pieces = [], []
     at, size = 0, len(html)
+    unclosed: set[str] = set()
 
     def end_block():
         text = " ".join(unescape("".join(pieces)).split())
@@ -88,11 +91,18 @@ def page_blocks(html: str) -> list[tuple[int, bool, bool, str]]:
                 end_block()
                 stack.pop()
             continue
+        attrs = found["attrs"]
         if tag in _RAW:
+            if tag in _DRAWN and (attrs.endswith("/") or tag in unclosed):
+                continue
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, at)
-            at = end.end() if end else size
+            if end:
+                at = end.end()
+            elif tag in _DRAWN:
+                unclosed.add(tag)
+            else:
+                at = size
             continue
-        attrs = found["attrs"]
         styles = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _STYLE.finditer(attrs)} if attrs.strip("/ ") else {}
         service = tag in _SERVES_PAGE or "hidden" in styles
         if styles and not service and tag not in ("html", "body", "article", "main"):

@@ -158,6 +158,15 @@ def test_varied_blocks_and_repeated_article_text_stay_on_large_sites(spark):
     assert got == {k: f"section {k % 5} own text {k}" if k % 2 else f"same title own text {k}" for k in range(1000)}
 
 
+def page_text(html):
+    return " ".join(text for _, useful, _, text in maintext.page_blocks(html) if useful)
+
+
+@pytest.mark.parametrize("icon", ["<svg class='i'/>", "<svg/>", "<math />", "<SVG><path d='M0'/><text>x</text></SVG>", "<svg class=i>"])
+def test_text_after_an_icon_stays(icon):
+    assert page_text(f"<p>{icon}one</p><article>{icon}<p>two</p>{icon}<p>three</p></article>") == "two three"
+
+
 def test_text_probabilities_count_all_training_texts(spark, docs, texts):
     rows = languagemodel.score_texts(docs, F.col("doc_id") % 3 != 0).orderBy("doc_id").collect()
     words = [[w for w in (t or "").replace("\n", " ").replace("\t", " ").lower().split(" ") if w] for t in texts]
