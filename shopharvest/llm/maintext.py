@@ -43,7 +43,7 @@ _INLINE = set(
 _ENDS = {tag: group for group in (("p",), ("li",), ("dt", "dd"), ("tr",), ("td", "th"), ("option",)) for tag in group}
 # Inside an article or main part these hold its text, however often it repeats.
 _TEXT = set("article main h1 h2 h3 h4 h5 h6 p li dt dd td th caption figcaption blockquote pre".split())
-_SERVES_PAGE = {"nav", "footer", "aside", "form", "button", "menu", "dialog", "head"}
+_SERVES_PAGE = {"nav", "footer", "aside", "button", "menu", "dialog", "head"}
 _SERVICE_WORDS = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " copyright disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices pager pagination popup"
@@ -58,8 +58,14 @@ def page_blocks(html: str) -> list[tuple[int, bool, bool, str]]:
 
     A style node is a hash of the tags and styling from the top of the page. If the page has an
     article or a main part, only blocks inside it belong to the text.
+
+    Forms and elements styled with a service word serve the page, unless they wrap its main part:
+    sites also name whole pages ``has-sidebar`` or ``comments-open``.
     """
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, True, False)]  # tag, node, useful, in article
+    # Tag, node, useful, inside (1 a main part, 2 an article), and the innermost service element.
+    stack: list[tuple[str, int, bool, int, int]] = [("", 0, True, 0, 0)]
+    services: list[tuple[int, frozenset[str]]] = [(0, frozenset())]  # the next one around it, and its words
+    parts: dict[str, list[int]] = {"main": [], "inner": [], "article": [], "h1": []}  # service elements around them
     blocks, pieces = [], []
     at, size = 0, len(html)
     unclosed: set[str] = set()
@@ -67,8 +73,8 @@ def page_blocks(html: str) -> list[tuple[int, bool, bool, str]]:
     def end_block():
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            tag, node, useful, inside = stack[-1]
-            blocks.append((node, useful, inside, inside and tag in _TEXT, text))
+            tag, node, useful, inside, around = stack[-1]
+            blocks.append((node, useful, around, inside > 0, inside > 0 and tag in _TEXT, text))
         pieces.clear()
 
     while at < size:
@@ -105,10 +111,11 @@ def page_blocks(html: str) -> list[tuple[int, bool, bool, str]]:
             continue
         styles = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _STYLE.finditer(attrs)} if attrs.strip("/ ") else {}
         service = tag in _SERVES_PAGE or "hidden" in styles
-        if styles and not service and tag not in ("html", "body", "article", "main"):
-            words = {w.lower() for v in styles.values() for w in _WORD.findall(v)}
-            service = not words.isdisjoint(_SERVICE_WORDS) or ("header" in words and not stack[-1][3])
-        if tag in _INLINE and not service:
+        words = {w.lower() for v in styles.values() for w in _WORD.findall(v)}
+        words &= _SERVICE_WORDS if stack[-1][3] else _SERVICE_WORDS | {"header"}
+        if tag == "form":
+            words.add(tag)
+        if tag in _INLINE and not service and not words:
             continue
         if tag in _EMPTY:
             if tag in ("br", "hr"):
@@ -123,15 +130,46 @@ def page_blocks(html: str) -> list[tuple[int, bool, bool, str]]:
                     break
                 if stack[depth][0] in ("ul", "ol", "dl", "table", "article", "section", "div"):
                     break
-        _, node, useful, inside = stack[-1]
-        service = service or (tag == "header" and not inside)
+        _, node, useful, inside, around = stack[-1]
+        useful = useful and not service and (tag != "header" or inside > 0)
+        if tag in ("article", "main"):
+            # A comment in the main part can be an article too.
+            if useful and inside < 2 and not (inside and words):
+                parts["inner" if inside and tag == "article" else tag].append(around)
+            inside = max(inside, 2 if tag == "article" else 1)
+        elif tag == "h1" and useful:
+            parts[tag].append(around)
+        if words and tag not in ("html", "body", "article", "main"):
+            services.append((around, frozenset(words)))
+            around = len(services) - 1
         node = zlib.crc32(f"{tag} {styles.get('class', '')}".encode("utf-8", "replace"), node)
-        stack.append((tag, node, useful and not service, inside or tag in ("article", "main")))
+        stack.append((tag, node, useful, inside, around))
     end_block()
+    wrappers = _wrappers(services, parts)
+    blocks = [(node, useful and around in wrappers, inside, firm, text) for node, useful, around, inside, firm, text in blocks]
     article = any(inside and useful for _, useful, inside, _, _ in blocks)
     return [(node, useful and inside >= article, firm, text) for node, useful, inside, firm, text in blocks]
 
 
+def _wrappers(services: list[tuple[int, frozenset[str]]], parts: dict[str, list[int]]) -> set[int]:
+    """Service elements that wrap the main part of the page, and 0 for none.
+
+    The main part and the articles in it count, else all articles, else the first heading of the
+    page. If some articles stand free, those in service elements are related ones and the like.
+    Otherwise the first article shows which words the site gives to wrappers.
+    """
+    wrappers = {0}
+    for places in (parts["main"], parts["inner"]) if parts["main"] else (parts["article"] or parts["h1"][:1],):
+        if 0 in places:
+            continue
+        for place in places:
+            if services[place][1] == services[places[0]][1]:
+                while place not in wrappers:
+                    wrappers.add(place)
+                    place = services[place][0]
+    return wrappers
+
+
 _ENDS_WITH = {tag: tuple(t for t, g in _ENDS.items() if g == group) for tag, group in _ENDS.items()}
 
 

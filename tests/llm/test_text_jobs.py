@@ -167,6 +167,24 @@ def test_text_after_an_icon_stays(icon):
     assert page_text(f"<p>{icon}one</p><article>{icon}<p>two</p>{icon}<p>three</p></article>") == "two three"
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div class='site has-sidebar'><div class=sidebar>x</div><article><p>two</p><div class=share>x</div></article></div>",
+        "<main><div class='post comments-open'><article>two</article></div><div class=comments><article class=comment>x</article></div></main>",
+        "<form id=page><main>two</main></form><div class=related><article>x</article></div>",
+        "<div class='no-sidebar'><h1>two</h1><ul class=menu><li>x</ul></div><div class=ads>x</div>",
+        "<article>two</article><div class=related><article>x</article></div>",
+    ],
+)
+def test_service_words_on_wrappers_do_not_remove_the_article(html):
+    assert page_text(html) == "two"
+
+
+def test_every_post_of_a_list_stays():
+    assert page_text("<div class='post comments-open'><article>a</article></div>" * 3) == "a a a"
+
+
 def test_text_probabilities_count_all_training_texts(spark, docs, texts):
     rows = languagemodel.score_texts(docs, F.col("doc_id") % 3 != 0).orderBy("doc_id").collect()
     words = [[w for w in (t or "").replace("\n", " ").replace("\t", " ").lower().split(" ") if w] for t in texts]
