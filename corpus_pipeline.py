@@ -35,10 +35,16 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares four fifths of its wording."""
-    groups = similar_classes(docs, percent=80, size=5)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each group that shares four fifths of its wording.
+
+    Ids may be null or repeat: one row stays of each group, and one with an id if there is any.
+    """
+    # Written first, as rows must keep their numbers whenever they are read.
+    rows = write_once(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_classes(rows, percent=80, size=5, key="_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

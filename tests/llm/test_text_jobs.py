@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shopharvest.llm import codesearch, decontamination, idcoding, language, languagemodel, maintext, packing
 from shopharvest.llm import quality, shinglejoin, tables, tokens, toxicity
 from shopharvest.session import scratch_path
@@ -104,6 +105,14 @@ def test_similar_documents_match_all_pairs(spark):
     assert got == {k: (len(s), least[k]) for k, s in enumerate(sets)}
 
 
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    a, b, c = (prose(k, 60) for k in range(3))
+    rows = [(None, a), (None, b), (7, b), (5, b), (3, c), (3, c), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=repr) == sorted([(None, a), (5, b), (3, c), (None, None), (None, "")], key=repr)
+
+
 def test_overlaps_tolerate_changed_words(spark):
     passage = [f"word{k}" for k in range(30)]
     changed = [w if k % 9 else "other" for k, w in enumerate(passage)]
