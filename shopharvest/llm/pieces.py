@@ -22,8 +22,6 @@ from sentencepiece import SentencePieceProcessor
 from shopharvest.llm.tables import ragged, read, slices, text_column, tokenizer_path
 
 MARK = "▁"
-# Texts whose words are looked up together; larger slices hold fewer distinct words a text.
-SLICE = 12 << 20
 # A text with characters that most normalizing rules would change.
 _PROBE = " a  Åﬁ①\tｱ "
 
@@ -87,7 +85,7 @@ def encode_pieces(docs: DataFrame, path: str, text: str = "text", ids: str = "pi
     def encode(batches):
         encoder = PieceEncoder(path)
         begin, end = encoder.model.bos_id(), encoder.model.eos_id()
-        for batch in slices(batches, text, SLICE):
+        for batch in slices(batches, text):
             own, counts = encoder.encode(text_column(batch, text))
             ends = np.cumsum(counts + 2)
             framed = np.empty(len(own) + 2 * len(counts), np.uint32)
@@ -107,7 +105,7 @@ def decode_pieces(docs: DataFrame, path: str, ids: str = "piece_ids", text: str
 
     def decode(batches):
         model = SentencePieceProcessor(model_file=path)
-        for batch in slices(batches, ids, SLICE):
+        for batch in slices(batches, ids):
             lists = [np.frombuffer(x or b"", "<u4").tolist() for x in batch.column(ids).to_pylist()]
             kept = batch.drop_columns([text]) if text in batch.schema.names else batch
             yield kept.append_column(text, pa.array(model.decode(lists, num_threads=1), pa.string()))

@@ -53,7 +53,10 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
 
 
 def slices(batches, text: str, most_bytes: int = SLICE_BYTES):
-    """Cut record batches so that each holds about ``most_bytes`` of text, one row at least."""
+    """Cut record batches so that each holds about ``most_bytes`` of text, one row at least.
+
+    Workers live on between tasks, so memory that Arrow keeps for reuse is given back at the end.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -62,6 +65,8 @@ def slices(batches, text: str, most_bytes: int = SLICE_BYTES):
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
+        del batch
+    pa.default_memory_pool().release_unused()
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
