@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 import shutil
 from pathlib import Path
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Text handled at once inside a task; bounds a worker's memory whatever the batch size.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 _sent_to: set[str] = set()
@@ -55,7 +56,7 @@ def text_column(batch: pa.RecordBatch, name: str) -> pa.Array:
 def slices(batches, text: str, most_bytes: int = SLICE_BYTES):
     """Cut record batches so that each holds about ``most_bytes`` of text, one row at least.
 
-    Workers live on between tasks, so memory that Arrow keeps for reuse is given back at the end.
+    Workers live on between tasks, so spare memory is given back at the end.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -66,7 +67,15 @@ def slices(batches, text: str, most_bytes: int = SLICE_BYTES):
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
         del batch
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return memory that this process holds for reuse to the system, where it can."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

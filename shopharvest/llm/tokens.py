@@ -48,7 +48,7 @@ def tokenizer(path: str) -> WordTokenizer:
 class WordTokenizer:
     """Encodes batches of texts; ``most_words`` bounds the words remembered between batches."""
 
-    def __init__(self, path: str, most_words: int = 600_000):
+    def __init__(self, path: str, most_words: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
