@@ -19,6 +19,7 @@ from shopharvest.functions import text as tx
 from shopharvest.operators import dom
 from shopharvest.operators.pages import keep_current, parsed_kind
 from shopharvest.operators.sequence import number_rows
+from shopharvest.session import write_once
 
 RUN = ["tenant", "run_id"]
 ROW_KEY = ["tenant", "run_id", "page_no", "row_no"]
@@ -206,34 +207,61 @@ def treatments(pages: DataFrame) -> DataFrame:
 # ---- reports ---------------------------------------------------------------------------
 
 
+def numbered_records(records: DataFrame, names: Column, values: Column) -> DataFrame:
+    """Records as report rows, numbered 1..n per run by (page_no, row_no), with their names and values.
+
+    The records are written once first, as the numbering, the header and the rows all read them and
+    would otherwise each parse the pages again.
+    """
+    recs = records.select(*RUN, "page_no", "page_id", "row_no", names.alias("names"), values.alias("vals"))
+    numbered = number_rows(write_once(recs, "report-records"), RUN, out="report_row")
+    return numbered.select(*RUN, F.col("report_row").alias("row_no"), "names", "vals")
+
+
 def positional_report(records: DataFrame, names: Column, values: Column) -> DataFrame:
     """Cells of each run's report: (row_no, position) with the run's header name and the value.
 
-    The header is the names of the run's first record by (page_no, row_no), a combinable
-    ``min_by``. Rows are numbered 1..n per run with the two-level numbering, and positions
-    count from 1. A position past the header's end has a null header name.
+    The header is the names of the run's first record. Positions count from 1. A position past the
+    header's end has a null header name.
     """
-    recs = records.select(*RUN, "page_no", "page_id", "row_no", names.alias("_names"), values.alias("_values"))
-    first_names = recs.groupBy(*RUN).agg(
-        F.min_by("_names", F.struct("page_no", "page_id", "row_no")).alias("header")
-    )
-    numbered = number_rows(recs, RUN, out="report_row")
-    cells = numbered.select(*RUN, "report_row", F.posexplode("_values").alias("pos", "value"))
-    joined = cells.join(first_names, RUN, "inner")
-    return joined.select(
+    numbered = numbered_records(records, names, values)
+    # Rows are numbered densely, so the first record is the one with number 1.
+    first_names = numbered.where(F.col("row_no") == 1).select(*RUN, F.col("names").alias("header"))
+    cells = numbered.select(*RUN, "row_no", F.posexplode("vals").alias("pos", "value"))
+    return cells.join(first_names, RUN).select(
         *RUN,
-        F.col("report_row").alias("row_no"),
+        "row_no",
         (F.col("pos") + 1).cast("int").alias("position"),
         F.get(F.col("header"), F.col("pos")).alias("header"),
         "value",
     )
 
 
+def report_lines(records: DataFrame, names: Column, values: Column) -> DataFrame:
+    """Each run's report as a table: line 0 is the header, lines 1..n are the records by position.
+
+    All lines of a report are as long as its longest; cells that are missing at the end are empty.
+    """
+    numbered = numbered_records(records, names, values)
+    lines = F.when(F.col("row_no") == 1, F.array(F.struct(F.lit(0).alias("row_no"), F.col("names").alias("vals"))))
+    lines = F.concat(F.coalesce(lines, F.array()), F.array(F.struct("row_no", "vals")))
+    lines = numbered.select(*RUN, F.inline(lines))
+    widths = lines.groupBy(*RUN).agg(F.max(F.size("vals")).alias("width"))
+    padding = F.array_repeat(F.lit(""), F.col("width") - F.size("vals"))
+    return lines.join(widths, RUN).select(*RUN, "row_no", F.concat("vals", padding).alias("vals"))
+
+
+def field_names() -> Column:
+    return F.transform("fields", lambda f: f["name"])
+
+
+def field_values() -> Column:
+    return F.transform("fields", lambda f: f["value"])
+
+
 def field_report(records: DataFrame) -> DataFrame:
     """Positional report of header-keyed records (employees, services, card types)."""
-    return positional_report(
-        records, F.transform("fields", lambda f: f["name"]), F.transform("fields", lambda f: f["value"])
-    )
+    return positional_report(records, field_names(), field_values())
 
 
 def report_header(records: DataFrame, names: Column, kind: str) -> DataFrame:

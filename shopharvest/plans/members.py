@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shopharvest.operators import members as m
+from shopharvest.plans import jobs
+from shopharvest.session import scratch_path
 from shopharvest.sources import tables
 
 
@@ -67,6 +69,13 @@ def run_counts(spark: SparkSession, root: str) -> DataFrame:
     return m.run_counts(job.pages, job)
 
 
+def write_member_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write the member job's files to a fresh folder and return their lines."""
+    out = scratch_path(spark, "member-reports")
+    jobs.write_member_job(spark, tables.captured_pages(spark, root), tables.member_export(spark, root), out)
+    return jobs.written_member_lines(spark, out)
+
+
 # Reference SQL (DuckDB dialect) for the export key: the last row of each card, whole.
 LATEST_EXPORT_ROWS_SQL = """
 SELECT tenant, run_id, card_no, row_no, record

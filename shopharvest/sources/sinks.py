@@ -1,16 +1,11 @@
-"""Report writers.
+"""Writers of partitioned tables.
 
-Reports are written partitioned by tenant (and run where stated) with dynamic partition
-overwrite, so a write replaces only the partitions present in the new data and leaves every
-other tenant as it was. A tenant whose newest report is empty is cleared by overwriting its
-own partition folder with an empty table of the report's schema.
+Dynamic partition overwrite replaces only the partitions present in the new data and leaves every
+other tenant and run as it was.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 CSV_OPTIONS = {
@@ -30,34 +25,5 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: st
     writer.format(fmt).save(path)
 
 
-def clear_partition(spark, path: str, schema, column: str, value: str, fmt: str = "parquet") -> None:
-    """Replace one partition folder (``<path>/<column>=<value>``) with an empty table."""
-    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-    target = os.path.join(path, f"{column}={escape(value)}")
-    empty = spark.createDataFrame([], schema)
-    writer = empty.write.mode("overwrite")
-    if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
-    writer.format(fmt).save(target)
-
-
-def write_tenant_snapshot(spark, report: DataFrame, path: str, tenants: list[str], fmt: str = "parquet") -> None:
-    """Replace the reports of ``tenants`` with ``report``'s rows; tenants without rows are cleared.
-
-    The report is persisted for the write and the list of tenants it holds (both read it),
-    and only the names of tenants left without rows reach the driver.
-    """
-    report = report.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_partitioned(report, path, ["tenant"], fmt)
-        present = {r["tenant"] for r in report.select("tenant").distinct().collect()}
-        schema = report.drop("tenant").schema
-        for tenant in tenants:
-            if tenant not in present:
-                clear_partition(spark, path, schema, "tenant", tenant, fmt)
-    finally:
-        report.unpersist()
-
-
 def write_json_partitioned(df: DataFrame, path: str, partition_by: list[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).json(path)

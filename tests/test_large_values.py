@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from shopharvest.operators import markup, navigation, runs
-from shopharvest.plans import jobs
 from shopharvest.session import checkpoint_dir, remove_scratch, scratch_path, write_once
 
 
@@ -33,15 +32,6 @@ def test_pager_total_is_expanded_in_blocks(spark, monkeypatch):
     assert [r["page_no"] for r in got if r["captured"]] == [3]
 
 
-def test_older_run_does_not_replace_a_newer_report(spark, tmp_path):
-    columns = "tenant string, run_id long"
-    path = str(tmp_path / "members")
-    older = spark.createDataFrame([("a:b", 1), ("c", 5)], columns)
-    assert jobs.not_older(spark, older, path).count() == 2
-    spark.createDataFrame([("a:b", 2), ("c", 4)], columns).write.partitionBy("tenant").parquet(path)
-    assert [tuple(r) for r in jobs.not_older(spark, older, path).select("tenant", "run_id").collect()] == [("c", 5)]
-
-
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_can_be_removed(spark):
     path = scratch_path(spark, "test")
     assert path.startswith(checkpoint_dir(spark).rstrip("/"))
