@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopharvest.operators import members as m
 from shopharvest.plans import jobs
 from shopharvest.session import scratch_path
-from shopharvest.sources import tables
+from shopharvest.sources import exports, tables
 
 
 def member_job(spark: SparkSession, root: str, materialize: bool = False) -> m.MemberJob:
@@ -76,6 +76,14 @@ def write_member_reports(spark: SparkSession, root: str) -> DataFrame:
     return jobs.written_member_lines(spark, out)
 
 
+def export_csv_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """Records of all member exports delivered as CSV files, which are archived unchanged beside them."""
+    files = tables.member_export_files(spark, root)
+    exports.archive_delivered_files(files, scratch_path(spark, "delivered-files"))
+    records = exports.export_records(files.select("file_id", "tenant", "run_id", "content"))
+    return records.select("file_id", "row_no", "tenant", "run_id", "record")
+
+
 # Reference SQL (DuckDB dialect) for the export key: the last row of each card, whole.
 LATEST_EXPORT_ROWS_SQL = """
 SELECT tenant, run_id, card_no, row_no, record

@@ -35,6 +35,17 @@ MEMBER_EXPORT = T.StructType(
     ]
 )
 
+MEMBER_EXPORT_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType(), False),
+        T.StructField("tenant", T.StringType(), False),
+        T.StructField("run_id", T.LongType(), False),
+        T.StructField("file_name", T.StringType(), False),
+        T.StructField("delivered_at", T.TimestampType(), False),
+        T.StructField("content", T.StringType(), True),
+    ]
+)
+
 CAPTURE_MANIFEST = T.StructType(
     [T.StructField("line_no", T.LongType(), False), T.StructField("line", T.StringType(), False)]
 )
@@ -62,6 +73,7 @@ MEMBER_CHANGES = T.StructType(
 SCHEMAS = {
     "captured_pages": CAPTURED_PAGES,
     "member_export": MEMBER_EXPORT,
+    "member_export_files": MEMBER_EXPORT_FILES,
     "capture_manifest": CAPTURE_MANIFEST,
     "run_notices": RUN_NOTICES,
     "member_changes": MEMBER_CHANGES,
@@ -88,6 +100,10 @@ def member_export(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "member_export")
 
 
+def member_export_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "member_export_files")
+
+
 def capture_manifest(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "capture_manifest")
 
