@@ -15,6 +15,7 @@ combined map-side, so a hot key (an empty card number, say) never collects into
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -86,18 +87,14 @@ def latest_by(df: DataFrame, keys: list[str], order: Column, name: str = "_best"
 # ---- listings --------------------------------------------------------------------------
 
 
-def listing_rows(pages: DataFrame) -> DataFrame:
-    """Every body row of the member list table of current member_list pages, with raw fields.
-
-    Output has the cleaned listing fields, the link query, and ``missing_field`` telling
-    whether a required node is absent (such rows are rejected, never reported).
-    """
+def listing_cells(pages: DataFrame) -> DataFrame:
+    """Every body row of the member list table of all member_list pages, with its texts as found."""
     parsed = parsed_kind(pages, "member_list", elements=False)
     rows = dom.rows_in(dom.tables_within(F.col("tables"), "form", id_="delForm"), "tbody")
     exploded = parsed.select("page_id", *RUN, "page_no", F.posexplode(rows).alias("pos", "row"))
     tds = dom.td_cells(F.col("row"))
     c1, c2, c6 = F.get(tds, 1), F.get(tds, 2), F.get(tds, 6)
-    raw = exploded.select(
+    return exploded.select(
         "page_id",
         *RUN,
         "page_no",
@@ -113,6 +110,15 @@ def listing_rows(pages: DataFrame) -> DataFrame:
         tx.clean_tokens(_nonnull(dom.texts(c6, _BALANCES)), tx.ENT_WS).alias("balances"),
         c6.alias("card_cell"),
     )
+
+
+def listing_rows(pages: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """The listing rows of current member_list pages, with cleaned fields.
+
+    Output has the link query too, and ``missing_field`` telling whether a required node is
+    absent (such rows are rejected, never reported). ``cells`` may hold what ``listing_cells`` found.
+    """
+    raw = listing_cells(pages) if cells is None else cells
     required = ["phone_raw", "name_raw", "card_raw", "onclick", "card_name_raw", "card_type_raw", "discount_raw", "expires_raw"]
     missing = F.lit(False)
     for c in required:
@@ -149,8 +155,8 @@ def member_listings(rows: DataFrame) -> DataFrame:
 # ---- detail pages and ledgers ----------------------------------------------------------
 
 
-def debt_links(pages: DataFrame) -> DataFrame:
-    """Per current member_detail page: its key, whether it has the debt tab, and the ledger key."""
+def detail_tabs(pages: DataFrame) -> DataFrame:
+    """Per member_detail page with html: its key, whether it has the debt tab, and the ledger key."""
     parsed = parsed_kind(pages, "member_detail", extra=("params",), tables=False)
     els = F.col("elements")
     tabs = F.filter(
@@ -164,7 +170,7 @@ def debt_links(pages: DataFrame) -> DataFrame:
     )
     runs = tx.digit_runs(onclick)
     enough = F.coalesce(F.size(runs) >= 2, F.lit(False))
-    links = parsed.select(
+    return parsed.select(
         "page_id",
         *RUN,
         F.col("params")["id"].alias("member_id"),
@@ -174,14 +180,18 @@ def debt_links(pages: DataFrame) -> DataFrame:
         F.when(enough, F.get(runs, 1)).alias("debt_shop_id"),
         "captured_at",
     )
-    current = keep_current(links, pages, "member_detail")
+
+
+def debt_links(pages: DataFrame, tabs: DataFrame | None = None) -> DataFrame:
+    """Per member: what its newest current detail page says; ``tabs`` may hold what ``detail_tabs`` found."""
+    current = keep_current(detail_tabs(pages) if tabs is None else tabs, pages, "member_detail")
     return latest_by(current, ["tenant", "run_id", "member_id", "shop_id"], F.struct("captured_at", "page_id")).select(
         *RUN, "member_id", "shop_id", "has_tab", "debt_id", "debt_shop_id"
     )
 
 
-def debt_ledgers(pages: DataFrame) -> DataFrame:
-    """Per current debt_list page: ledger key, cleaned amount and status lists, in page order.
+def ledger_cells(pages: DataFrame) -> DataFrame:
+    """Per debt_list page with html: ledger key, cleaned amount and status lists, in page order.
 
     Amounts are the text of each body row's third cell and statuses the text of the fifth
     cell's ``font``; the two lists are cleaned separately and only then paired by position.
@@ -192,7 +202,7 @@ def debt_ledgers(pages: DataFrame) -> DataFrame:
     statuses = F.flatten(
         F.transform(rows, lambda r: _nonnull(dom.texts(F.get(dom.td_cells(r), 4), dom.child_path(dom.step("font")))))
     )
-    ledgers = parsed.select(
+    return parsed.select(
         "page_id",
         *RUN,
         F.col("params")["id"].alias("debt_id"),
@@ -201,7 +211,11 @@ def debt_ledgers(pages: DataFrame) -> DataFrame:
         tx.clean_tokens(statuses, tx.ENT_WS).alias("statuses"),
         "captured_at",
     )
-    current = keep_current(ledgers, pages, "debt_list")
+
+
+def debt_ledgers(pages: DataFrame, cells: DataFrame | None = None) -> DataFrame:
+    """Each ledger as its newest current page shows it; ``cells`` may hold what ``ledger_cells`` found."""
+    current = keep_current(ledger_cells(pages) if cells is None else cells, pages, "debt_list")
     return latest_by(current, LEDGER, F.struct("captured_at", "page_id")).select(*LEDGER, "amounts", "statuses")
 
 
@@ -397,6 +411,23 @@ def orphan_listings(resolved: DataFrame, latest: DataFrame) -> DataFrame:
     return resolved.join(latest.select(*CARD), CARD, "left_anti").select(*CARD, "page_no", "row_no")
 
 
+@dataclass
+class PageContents:
+    """What all member pages hold, whichever copies count; each part is written once.
+
+    Several member jobs over parts of the same pages can share it, so that no page is parsed twice.
+    """
+
+    listings: DataFrame | None = None
+    details: DataFrame | None = None
+    ledgers: DataFrame | None = None
+
+    @classmethod
+    def of(cls, pages: DataFrame) -> PageContents:
+        parts = {"listings": listing_cells, "details": detail_tabs, "ledgers": ledger_cells}
+        return cls(**{name: write_once(extract(pages), f"page-{name}") for name, extract in parts.items()})
+
+
 class MemberJob:
     """The member job over one set of pages and exports; each step is built once, lazily.
 
@@ -406,14 +437,15 @@ class MemberJob:
     each re-reading and re-parsing the pages.
     """
 
-    def __init__(self, pages: DataFrame, export: DataFrame, materialize: bool = False):
+    def __init__(self, pages: DataFrame, export: DataFrame, materialize: bool = False, contents: PageContents | None = None):
         self.pages = pages
         self.export = export
+        self.contents = contents or PageContents()
         self.materialize = materialize
 
     @cached_property
     def rows(self) -> DataFrame:
-        return listing_rows(self.pages)
+        return listing_rows(self.pages, self.contents.listings)
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -421,11 +453,11 @@ class MemberJob:
 
     @cached_property
     def links(self) -> DataFrame:
-        return debt_links(self.pages)
+        return debt_links(self.pages, self.contents.details)
 
     @cached_property
     def ledgers(self) -> DataFrame:
-        return debt_ledgers(self.pages)
+        return debt_ledgers(self.pages, self.contents.ledgers)
 
     @cached_property
     def ledger_totals(self) -> DataFrame:

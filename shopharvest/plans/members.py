@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopharvest.operators import changes as ch
 from shopharvest.operators import members as m
+from shopharvest.operators import recapture, runs
 from shopharvest.plans import jobs
 from shopharvest.session import scratch_path
 from shopharvest.sources import exports, tables
@@ -76,6 +78,26 @@ def write_member_reports(spark: SparkSession, root: str) -> DataFrame:
     return jobs.written_member_lines(spark, out)
 
 
+def updated_member_report(spark: SparkSession, root: str) -> DataFrame:
+    """The member report brought up to date with the change feed; what could not be applied is written beside it."""
+    changes = tables.member_changes(spark, root)
+    out = scratch_path(spark, "updated-report")
+    jobs.write_updated_report(member_report(spark, root), changes, out)
+    return spark.read.parquet(f"{out}/report")
+
+
+def late_report_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Cards whose report rows change because pages arrived after their run's finish notice."""
+    finished = runs.finished_runs(runs.valid_notices(runs.notice_lines(tables.run_notices(spark, root))))
+    return ch.late_report_changes(tables.captured_pages(spark, root), tables.member_export(spark, root), finished)
+
+
+def recapture_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Pages to fetch again so that every run's reports become complete."""
+    job = member_job(spark, root)
+    return recapture.recapture_requests(job.pages, job.listings, job.links)
+
+
 def export_csv_layouts(spark: SparkSession, root: str) -> DataFrame:
     """Records of all member exports delivered as CSV files, which are archived unchanged beside them."""
     files = tables.member_export_files(spark, root)
