@@ -264,6 +264,13 @@ def field_report(records: DataFrame) -> DataFrame:
     return positional_report(records, field_names(), field_values())
 
 
+def report_positions(cells: DataFrame) -> DataFrame:
+    """Per run and position of a positional report: its header name, how many records reach it and fill it."""
+    return cells.groupBy(*RUN, "position").agg(
+        F.max("header").alias("header"), F.count("*").alias("records"), F.count_if(F.col("value") != "").alias("filled")
+    )
+
+
 def report_header(records: DataFrame, names: Column, kind: str) -> DataFrame:
     """Per run: the first record's names, the record count, and whether all layouts agree."""
     recs = records.select(*RUN, "page_no", "page_id", "row_no", names.alias("_names"))

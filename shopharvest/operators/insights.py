@@ -133,15 +133,42 @@ def debt_status_breakdown(entries: DataFrame) -> DataFrame:
 
 
 CARD_HEADER, PACKAGE_HEADER, REMAINING_HEADER = "卡号", "疗程名称", "剩余次数"
+SESSIONS_HEADER, PRICE_HEADER = "总次数", "金额"
 
 
-def open_treatments(treatments: DataFrame) -> DataFrame:
-    """Treatment rows with sessions left, located by each row's own header names."""
+def by_name(name: str) -> Column:
+    """A treatment row's value under the first column of that name in its own headers, null if there is none."""
+    pos = F.array_position("headers", name)
+    return F.when(pos > 0, F.get(F.col("vals"), (pos - 1).cast("int")))
+
 
-    def by_name(name: str) -> Column:
-        pos = F.array_position("headers", name)
-        return F.when(pos > 0, F.get(F.col("vals"), (pos - 1).cast("int")))
+def prepaid_sessions(treatments: DataFrame) -> DataFrame:
+    """Treatment rows with their card, sessions left and what these are worth.
 
+    The worth is null where the row lacks one of the values, or has one that is not a number as it should be.
+    """
+    total, left = (F.when(x.rlike(r"^[0-9]+$"), x.try_cast("long")) for x in (by_name(SESSIONS_HEADER), by_name(REMAINING_HEADER)))
+    price = by_name(PRICE_HEADER)
+    price = F.when(price.rlike(tx.PLAIN_DECIMAL), price.try_cast("double"))
+    worth = F.when(by_name(CARD_HEADER).isNotNull() & (total > 0), price * left / total)
+    return treatments.select("*", by_name(CARD_HEADER).alias("card_no"), left.alias("sessions"), worth.alias("worth"))
+
+
+def prepaid_obligations(summary: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Per card: its stored balance, its unused sessions, and what the shop owes for both."""
+    unused = sessions.where(F.col("worth").isNotNull()).groupBy(*CARD).agg(
+        F.sum("sessions").alias("sessions"), F.sum("worth").alias("sessions_value")
+    )
+    cards = summary.select(*CARD, F.lit(True).alias("in_report"), F.col("total_balance").alias("balance"))
+    value = F.coalesce("sessions_value", F.lit(0.0))
+    return cards.join(unused, CARD, "full").select(
+        *CARD, F.coalesce("in_report", F.lit(False)).alias("in_report"), "balance", F.coalesce("sessions", F.lit(0)).alias("sessions"),
+        value.alias("sessions_value"), (F.coalesce("balance", F.lit(0.0)) + value).alias("owed"),
+    )
+
+
+def open_treatments(treatments: DataFrame) -> DataFrame:
+    """Treatment rows with sessions left, located by each row's own header names."""
     has_all = (F.array_position("headers", CARD_HEADER) > 0) & (F.array_position("headers", PACKAGE_HEADER) > 0) & (
         F.array_position("headers", REMAINING_HEADER) > 0
     )

@@ -8,6 +8,7 @@ from shopharvest.operators import catalogs as c
 from shopharvest.operators import insights as ins
 from shopharvest.operators import members as m
 from shopharvest.plans.members import member_job
+from shopharvest.session import scratch_path, write_once
 from shopharvest.sources import tables
 from shopharvest.streaming.jobs import member_state
 
@@ -50,6 +51,13 @@ def open_treatments(spark: SparkSession, root: str) -> DataFrame:
     return ins.open_treatments(c.treatments(tables.captured_pages(spark, root)))
 
 
+def prepaid_obligations(spark: SparkSession, root: str) -> DataFrame:
+    """What shops owe their members; treatment rows that cannot be counted are written aside."""
+    sessions = write_once(ins.prepaid_sessions(c.treatments(tables.captured_pages(spark, root))), "prepaid-sessions")
+    sessions.where("worth is null").write.parquet(scratch_path(spark, "uncounted-treatments"))
+    return ins.prepaid_obligations(card_balance_summary(spark, root), sessions)
+
+
 def stepwise_month_shift(spark: SparkSession, root: str, n: int = 1) -> DataFrame:
     return ins.stepwise_month_shift(m.latest_export_rows(tables.member_export(spark, root)), n)
 
