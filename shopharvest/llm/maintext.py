@@ -1,10 +1,14 @@
 """Main text of web pages by a style tree of each site.
 
 The pages of a host are laid over each other: elements with the same place and styling become one
-node of the site's tree. A node with the same content on most of its pages carries little
-information, and so do nodes that by their kind serve the page rather than its text (menus,
-adverts, forms). Both are removed from every page; the rest is its text. Headings and paragraphs of
-an article stay even if they repeat, as copies of an article and fixed section titles are text too.
+node of the site's tree. What a node is worth is measured in bits and pooled over the host's pages: the
+entropy of its content, the entropy of its presentation (how many blocks it has on a page), and
+what its kind tells. Menus, adverts, forms and the like start with less than any content can make
+up for; headings and paragraphs of an article with more, as copies of an article and fixed section titles are
+text too. Nodes worth less than a bit are removed from every page; the rest is its text.
+
+Entropy says little about a node seen on few pages, so it counts more with every page, and a
+page alone on its host is judged by the kinds of its nodes only.
 """
 
 from __future__ import annotations
@@ -173,38 +177,56 @@ def _wrappers(services: list[tuple[int, frozenset[str]]], parts: dict[str, list[
 _ENDS_WITH = {tag: tuple(t for t, g in _ENDS.items() if g == group) for tag, group in _ENDS.items()}
 
 
-def site_nodes(pages: DataFrame, least_pages: int = 8, lowest: float = 0.3) -> DataFrame:
-    """Style nodes of each site that carry little information: ``site`` and an array ``low``.
+# Bits that a node's kind adds: text of an article, and what serves the page.
+FIRM, SERVICE = 2.0, -40.0
+# Bits that entropy is taken for before anything is seen, and the number of pages that this weighs.
+EXPECTED, EXPECTED_PAGES = 4.0, 2
 
-    The importance of a node is the share of its pages that do not carry its most frequent content,
-    which does not depend on the size of the site. It counts as low below ``lowest`` of the most
-    important node of the same site, so a site of equal pages keeps its text. Nodes on fewer than
-    ``least_pages`` pages are kept.
-    """
+
+def node_importance(pages: DataFrame) -> DataFrame:
+    """Bits that each style node of each ``site`` is worth, and whether any page takes it for text or not."""
 
     def contents(batches):
         for batch in slices(batches, "html"):
             rows = []
             for site, html in zip(batch.column("site").to_pylist(), batch.column("html").to_pylist()):
-                content: dict[int, int] = {}
-                for node, useful, _, text in page_blocks(html or ""):
-                    if useful:
-                        content[node] = zlib.crc32(text.encode("utf-8", "replace"), content.get(node, 0))
-                rows += [(site, node, value) for node, value in content.items()]
+                nodes: dict[int, list] = {}
+                for node, useful, firm, text in page_blocks(html or ""):
+                    seen = nodes.setdefault(node, [0, 0, False, False])
+                    seen[0] = zlib.crc32(text.encode("utf-8", "replace"), seen[0])
+                    seen[1] += 1
+                    seen[2] |= useful
+                    seen[3] |= useful and firm
+                rows += [(site, node, *seen) for node, seen in nodes.items()]
             if rows:
-                site, node, value = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(site, pa.string()), pa.array(node, pa.int64()), pa.array(value, pa.int64())],
-                    names=["site", "node", "content"],
-                )
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["site", "node", "content", "blocks", "useful", "firm"])
+
+    seen = pages.mapInArrow(contents, "site string, node long, content long, blocks long, useful boolean, firm boolean")
+    kind = F.when(F.col("firm"), FIRM).when(F.col("useful"), 0.0).otherwise(SERVICE)
+    values = F.explode(F.array(F.struct(F.lit("content").alias("of"), F.col("content").alias("value")), F.struct(F.lit("blocks").alias("of"), F.col("blocks").alias("value"))))
+    equal = seen.select("site", "node", "useful", kind.alias("kind"), values.alias("v")).groupBy("site", "node", "v")
+    equal = equal.agg(F.count("*").alias("n"), F.sum("kind").alias("kind"), F.min("useful").alias("always"), F.max("useful").alias("ever"))
+    # The entropy of values with counts n of N is log N - sum(n log n) / N; both kinds of value have the same N.
+    totals = equal.groupBy("site", "node").agg(
+        (F.sum("n") / 2).alias("pages"), F.sum(F.col("n") * F.log2("n")).alias("within"), (F.sum("kind") / F.sum("n")).alias("kind"),
+        F.min("always").alias("always"), F.max("ever").alias("ever"),
+    )
+    entropy = 2 * F.log2("pages") - F.col("within") / F.col("pages")
+    expected = (F.col("pages") * entropy + EXPECTED_PAGES * EXPECTED) / (F.col("pages") + EXPECTED_PAGES)
+    return totals.select("site", "node", (expected + F.col("kind")).alias("bits"), "always", "ever")
 
-    seen = pages.mapInArrow(contents, "site string, node long, content long")
-    equal = seen.groupBy("site", "node", "content").agg(F.count("*").alias("n"))
-    nodes = equal.groupBy("site", "node").agg(F.sum("n").alias("pages"), F.max("n").alias("most"))
-    nodes = nodes.where(F.col("pages") >= least_pages).withColumn("importance", 1 - F.col("most") / F.col("pages"))
-    best = nodes.groupBy("site").agg(F.max("importance").alias("best"))
-    low = nodes.join(best, "site").where(F.col("importance") < lowest * F.col("best"))
-    return low.groupBy("site").agg(F.collect_list("node").alias("low"))
+
+def changed_nodes(importance: DataFrame, least: float = 1.0) -> DataFrame:
+    """Per ``site``, the nodes to remove and to keep against what some page alone would say.
+
+    A node stays if it is worth ``least`` bits, or as much as the best of its site, so a site of equal pages
+    keeps its text.
+    """
+    best = importance.groupBy("site").agg(F.max("bits").alias("best"))
+    judged = importance.join(best, "site").withColumn("stays", F.col("bits") >= F.least(F.lit(least), "best"))
+    differs = judged.where(F.when(F.col("stays"), ~F.col("always")).otherwise(F.col("ever")))
+    removed, kept = F.when(~F.col("stays"), F.col("node")), F.when(F.col("stays"), F.col("node"))
+    return differs.groupBy("site").agg(F.collect_list(removed).alias("removed"), F.collect_list(kept).alias("kept"))
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", text: str = "text") -> DataFrame:
@@ -217,22 +239,23 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", te
     pages = pages.drop(text, "_site")
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]+)", 1))
     named = pages.withColumn("_site", F.when(host != "", host))
-    low = site_nodes(named.where("_site is not null").select(F.col("_site").alias("site"), F.col(html).alias("html")))
+    importance = node_importance(named.where("_site is not null").select(F.col("_site").alias("site"), F.col(html).alias("html")))
     # Written first, so that Spark knows its size and sends it to the pages if it is small.
-    low = write_once(low.withColumnRenamed("site", "_site"), "site-nodes")
+    changed = write_once(changed_nodes(importance).withColumnRenamed("site", "_site"), "site-nodes")
     schema, columns = T.StructType([*pages.schema.fields, T.StructField(text, T.StringType())]), pages.columns
 
     def extract(batches):
         for batch in slices(batches, html):
             texts = []
-            for page, drop in zip(batch.column(html).to_pylist(), batch.column("low").to_pylist()):
-                drop = set(drop or ())
-                kept = [t for node, useful, firm, t in page_blocks(page or "") if useful and (firm or node not in drop)]
-                texts.append(" ".join(kept))
+            for page, *nodes in zip(*(batch.column(c).to_pylist() for c in (html, "_removed", "_kept"))):
+                removed, kept = (set(some or ()) for some in nodes)
+                blocks = [text for node, useful, _, text in page_blocks(page or "") if node in kept or (useful and node not in removed)]
+                texts.append(" ".join(blocks))
             own = [batch.column(name) for name in columns]
             yield pa.RecordBatch.from_arrays([*own, pa.array(texts, pa.string())], names=schema.names)
 
-    return named.join(low, "_site", "left").select(*pages.columns, "low").mapInArrow(extract, schema)
+    changed = changed.withColumnsRenamed({"removed": "_removed", "kept": "_kept"})
+    return named.join(changed, "_site", "left").select(*pages.columns, "_removed", "_kept").mapInArrow(extract, schema)
 
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:

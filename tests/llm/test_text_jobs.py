@@ -167,6 +167,23 @@ def test_varied_blocks_and_repeated_article_text_stay_on_large_sites(spark):
     assert got == {k: f"section {k % 5} own text {k}" if k % 2 else f"same title own text {k}" for k in range(1000)}
 
 
+@pytest.mark.parametrize("size", [100, 10_000])
+def test_a_menu_without_a_telling_name_goes_whatever_the_size_of_the_site(spark, size):
+    head = "<div class=q1><div>Home</div><div>Shop</div><div>About us</div></div>"
+    html = F.concat(F.lit(head), F.lit("<div class=q2>own text "), F.col("page_id"), F.lit("</div><div class=q3>part "), F.col("page_id") % 3, F.lit("</div>"))
+    pages = spark.range(size).toDF("page_id").select("page_id", F.lit("http://a.org/").alias("url"), html.alias("html"))
+    got = {r["page_id"]: r["text"] for r in maintext.extract_main_text(pages).collect()}
+    assert got == {k: f"own text {k} part {k % 3}" for k in range(size)}
+
+
+def test_importance_is_the_entropy_of_content_and_presentation_in_bits(spark):
+    # Made-up pages: one node with two contents in equal shares and one or two blocks, one with the same content always.
+    rows = [("s", f"<div class=a>{k % 2}</div>{'<div class=a>x</div>' * (k % 4 > 1)}<div class=b>y</div>") for k in range(400)]
+    found = maintext.node_importance(spark.createDataFrame(rows, "site string, html string")).collect()
+    share = 400 / 402
+    assert sorted(r["bits"] for r in found) == pytest.approx([(1 - share) * 4, share * (2 + 1) + (1 - share) * 4])
+
+
 def page_text(html):
     return " ".join(text for _, useful, _, text in maintext.page_blocks(html) if useful)
 
