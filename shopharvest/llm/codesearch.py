@@ -84,15 +84,16 @@ def nearest_codes(
 ) -> DataFrame:
     """The ``k`` nearest rows of ``codes`` for every row of ``queries``: query, rank, neighbour, distance.
 
-    Both tables have ``key`` and ``code``. Ties go to the smaller key; a row is no neighbour of
-    itself. Equal codes are searched once, so repeated vectors cost no more than one. Blocks of
+    Both tables have ``key`` and ``code``. Ties go to the smaller key. Rows repeated with the same key and
+    code count once, and rows with a query's own key are no neighbours of it. Equal codes are searched once, so repeated vectors cost no more than one. Blocks of
     distinct codes meet blocks of distinct queries, and the best of all blocks are merged. With
     fewer than ``k`` other rows, all of them are returned; without rows, none.
     """
-    codes, queries = codes.select(F.col(key).alias("id"), "code"), queries.select(F.col(key).alias("id"), "code")
+    codes, queries = (rows.select(F.col(key).alias("id"), "code").distinct() for rows in (codes, queries))
     by_key = Window.partitionBy("code").orderBy("id")
-    # No more than k + 1 rows of a code can be among the nearest of one query, the row itself included.
-    holders = codes.withColumn("place", F.row_number().over(by_key)).where(F.col("place") <= k + 1)
+    # So many places a query's own key can take, one for each of its codes, before k others follow.
+    own = codes.groupBy("id").count().agg(F.max("count")).first()[0] or 0
+    holders = codes.withColumn("place", F.row_number().over(by_key)).where(F.col("place") <= k + own)
     index, asked = holders.where("place = 1").select("code"), queries.select("code").distinct()
     index_blocks = index.count() // index_block + 1
     query_blocks = asked.count() // query_block + 1
@@ -110,7 +111,7 @@ def nearest_codes(
             raw = codes["code"].to_pylist()
             index = CodeIndex(np.frombuffer(b"".join(raw), np.uint8).reshape(len(raw), -1))
             for query in queries["code"].to_pylist():
-                rows, distances = index.search(np.frombuffer(query, np.uint8), k + 1)
+                rows, distances = index.search(np.frombuffer(query, np.uint8), k + own)
                 found += [(query, raw[r], d) for r, d in zip(rows.tolist(), distances.tolist())]
         columns = list(zip(*found)) or [[], [], []]
         types = pa.binary(), pa.binary(), pa.int64()
@@ -119,7 +120,7 @@ def nearest_codes(
     near = left.cogroup(right).applyInArrow(search, "query binary, code binary, distance long")
     nearest = Window.partitionBy("query").orderBy("distance", "id")
     rows = near.join(holders.select("id", "code"), "code").withColumn("place", F.row_number().over(nearest))
-    best = rows.where(F.col("place") <= k + 1).groupBy("query").agg(F.collect_list(F.struct("distance", "id")).alias("near"))
+    best = rows.where(F.col("place") <= k + own).groupBy("query").agg(F.collect_list(F.struct("distance", "id")).alias("near"))
     joined = queries.join(best, queries["code"] == best["query"]).select(queries["id"].alias("query_id"), "near")
     other = F.filter(F.array_sort("near"), lambda x: x["id"] != F.col("query_id"))
     listed = joined.select("query_id", F.posexplode(F.slice(other, 1, k)).alias("rank", "near"))

@@ -138,6 +138,16 @@ def test_nearest_codes_match_brute_force(spark):
         assert got[query] == near[:4]
 
 
+def test_repeated_rows_and_keys_take_no_places_of_neighbours(spark):
+    near = [(1, b"\x00")] * 4 + [(1, b"\x01"), (1, b"\x03"), (2, b"\x00"), (2, b"\x00"), (3, b"\x01"), (4, b"\x07"), (5, b"\xff")]
+    codes = spark.createDataFrame(near, "vec_id long, code binary")
+    rows = codesearch.nearest_codes(codes, codes.where("vec_id = 1"), k=3).collect()
+    got = sorted((r["rank"], r["neighbour_id"], r["distance"]) for r in rows)
+    # One list for each code of the query.
+    assert got == sorted([(1, 2, 0), (2, 3, 1), (3, 4, 3), (1, 3, 0), (2, 2, 1), (3, 4, 2), (1, 3, 1), (2, 4, 1), (3, 2, 2)])
+    assert codesearch.nearest_codes(codes.where("false"), codes).count() == codesearch.nearest_codes(codes, codes.where("false")).count() == 0
+
+
 def test_main_text_leaves_out_what_serves_the_page(spark):
     page = (
         "<html><head><title>T</title></head><body><header>top</header><nav><a>Home</a></nav><div class='cookie-notice'>ok?</div>"
