@@ -30,6 +30,8 @@ from shopharvest.llm.tokens import with_end
 from shopharvest.session import scratch_path
 
 BLOCK_IDS = 1 << 20
+# More stretches make longer and fewer array operations, at eight bytes each.
+STRETCHES = 8192
 
 _HEADER = struct.Struct("<4sIIIIII")  # mark, vocabulary, ids, stretches, steps, crc32, words
 _MARK = b"TIDB"
@@ -105,7 +107,7 @@ class _Model:
 
 
 def _shape(count: int) -> tuple[int, int]:
-    stretches = max(1, min(2048, count // 64))
+    stretches = max(1, min(STRETCHES, count // 64))
     return stretches, -(-count // stretches)
 
 
@@ -144,7 +146,9 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
             low[at] <<= _U(16)
             width[at] <<= _U(16)
         model.update(column, hit2, hit1)
-    for shift in (48, 32, 16, 0):
+    # Whatever words follow in the block, 32 bits are enough to stay within a width of 2**40 or more.
+    low += _U((1 << 32) - 1)
+    for shift in (48, 32):
         out_at.append(np.arange(stretches))
         out_word.append((low >> _U(shift)).astype(np.uint16))
     at, word = np.concatenate(out_at), np.concatenate(out_word)

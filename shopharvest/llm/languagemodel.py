@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopharvest.llm.tables import fold, read, slices, text_column
+from shopharvest.llm.tables import drop_spent_shuffles, fold, read, slices, text_column
 from shopharvest.llm.words import split_words
 from shopharvest.session import write_once
 
@@ -130,6 +130,12 @@ def _pairs(batch: pa.RecordBatch, k: int, buckets: int):
     return word, row, pair, bucket[first], key[first], np.bincount(pair[learn], minlength=int(first.sum()))
 
 
+def _packed_counts(count: np.ndarray) -> bytes:
+    """Counts in one, two or four bytes each, as the largest needs."""
+    most = int(count.max())
+    return count.astype("<u1" if most < 1 << 8 else "<u2" if most < 1 << 16 else "<u4").tobytes()
+
+
 def _packed_log(value: np.ndarray) -> np.ndarray:
     """Shares between 0 and 1 in 16 bits, to about a thousandth of their size; 0 stays 0."""
     with np.errstate(divide="ignore"):
@@ -181,13 +187,12 @@ def score_texts(
                 *_, bucket, pairs, count = _pairs(batch, k, buckets)
                 edge = np.searchsorted(bucket, np.arange(buckets + 1)).tolist()
                 used = [b for b in range(buckets) if edge[b] < edge[b + 1]]
-                count = count.astype("<u4")
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([batch.column("slice")[k].as_py()] * len(used), pa.int64()),
                         pa.array(used, pa.int64()),
                         pa.array([pairs[edge[b] : edge[b + 1]].tobytes() for b in used], pa.binary()),
-                        pa.array([count[edge[b] : edge[b + 1]].tobytes() for b in used], pa.binary()),
+                        pa.array([_packed_counts(count[edge[b] : edge[b + 1]]) for b in used], pa.binary()),
                     ],
                     names=["slice", "bucket", "pairs", "count"],
                 )
@@ -195,7 +200,7 @@ def score_texts(
     def seat_all(table: pa.Table) -> pa.Table:
         names, sizes = table["slice"].to_pylist(), [len(x) // 8 for x in table["pairs"].to_pylist()]
         pairs, place = np.unique(np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint64), return_inverse=True)
-        count = np.frombuffer(b"".join(table["count"].to_pylist()), "<u4")
+        count = np.concatenate([np.frombuffer(x, f"<u{len(x) // n}") for x, n in zip(table["count"].to_pylist(), sizes)])
         total = np.bincount(place, count, len(pairs)).astype(np.int64)
         bucket = table["bucket"][0].as_py()
         own, left, word, spared = _seat_bucket(pairs, total, sweeps, kept, bucket)
@@ -214,6 +219,7 @@ def score_texts(
     seated = write_once(
         sent.groupBy("bucket").applyInArrow(seat_all, "slice long, bucket long, answer binary"), "seated-pairs"
     )
+    drop_spent_shuffles(docs.sparkSession)
 
     def spare(batches):
         for batch in batches:
