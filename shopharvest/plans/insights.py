@@ -26,8 +26,10 @@ def rerun_card_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_listing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    job = member_job(spark, root)
-    return ins.export_listing_reconciliation(job.export, job.latest, job.listings, job.resolved)
+    job = member_job(spark, root, materialize=True)
+    # Every valid listing is followed, so the followed ones stand for the listings without another parse.
+    listings = job.overdraft.where("reason is null or reason <> 'missing_field'")
+    return ins.export_listing_reconciliation(job.export, job.latest, listings, job.resolved)
 
 
 def card_number_mismatches(spark: SparkSession, root: str) -> DataFrame:
