@@ -2,12 +2,15 @@
 
 A seed is a hash of some of the words in a short window; a fixed mask says which words it ignores.
 A changed word therefore spoils only the seeds that look at it. Where a document and a benchmark
-text share a seed, the two are laid side by side and the longest overlap with few changed words is
+text share a seed, the two are laid side by side and the longest overlaps with few changed words are
 measured.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +67,10 @@ class BenchmarkBlock:
             self.lookup.append((mask, seed[order], item[order], at[order], marked))
 
     def overlaps(self, words: np.ndarray, counts: np.ndarray) -> list[list[dict]]:
-        """Best overlap of each document with each benchmark text, if it is long enough."""
+        """All overlaps of each document with benchmark texts that are long enough.
+
+        Of overlaps with one text that share words of the document, the longest is taken.
+        """
         ends = np.cumsum(counts)
         hits = []
         for mask, seed, item, at, marked in self.lookup:
@@ -78,17 +84,33 @@ class BenchmarkBlock:
             row = np.searchsorted(ends, place, "right")
             inside = place + mask[-1] < ends[row]
             hits.append(np.stack([row, item[where], place - at[where]], 1)[inside])
-        found: list[dict[int, dict]] = [{} for _ in counts]
-        for row, item, start in np.unique(np.concatenate(hits), axis=0).tolist():
+        found: list[list[dict]] = [[] for _ in counts]
+        places = np.unique(np.concatenate(hits), axis=0).tolist()
+        for (row, item), group in groupby(places, key=lambda hit: hit[:2]):
             name, passage = self.items[item]
-            low, high = max(start, int(ends[row] - counts[row])), min(start + len(passage), int(ends[row]))
-            equal = words[low:high] == passage[low - start : high - start]
-            first, n = self._longest(equal)
-            if n >= min(self.shortest, len(passage)) and n > found[row].get(name, {"n_words": 0})["n_words"]:
-                at = low + first - int(ends[row] - counts[row])
-                same = int(equal[first : first + n].sum())
-                found[row][name] = {"item_id": name, "first_word": at, "n_words": n, "n_equal": same}
-        return [list(x.values()) for x in found]
+            begin, end = int(ends[row] - counts[row]), int(ends[row])
+            stretches = []
+            for *_, start in group:
+                low, high = max(start, begin), min(start + len(passage), end)
+                equal = words[low:high] == passage[low - start : high - start]
+                for first, n in self._stretches(equal, min(self.shortest, len(passage))):
+                    stretches.append((-n, low + first - begin, int(equal[first : first + n].sum())))
+            kept: list[dict] = []
+            for n, first, same in sorted(stretches):
+                if all(first - n <= x["first_word"] or x["first_word"] + x["n_words"] <= first for x in kept):
+                    kept.append({"item_id": name, "first_word": first, "n_words": -n, "n_equal": same})
+            found[row] += kept
+        return found
+
+    def _stretches(self, equal: np.ndarray, least: int) -> Iterator[tuple[int, int]]:
+        """The longest stretch of at least ``least`` words, and then those before and after it."""
+        parts = [(0, len(equal))]
+        while parts:
+            low, high = parts.pop()
+            first, n = self._longest(equal[low:high]) if high - low >= least else (0, 0)
+            if n >= least:
+                yield low + first, n
+                parts += [(low, low + first), (low + first + n, high)]
 
     def _longest(self, equal: np.ndarray) -> tuple[int, int]:
         """First word and length of the longest stretch with ``percent`` equal words."""
@@ -114,7 +136,8 @@ def find_overlaps(
     """Add the overlaps of every document with benchmark texts as an array of structs.
 
     An overlap has at least ``shortest`` words, or all words of a shorter benchmark text, of which
-    at least ``percent`` in a hundred are equal in place. Case and punctuation are ignored.
+    at least ``percent`` in a hundred are equal in place. Case and punctuation are ignored. A passage that
+    a document holds several times is listed as often.
 
     Benchmark texts go to the tasks in blocks of about ``block_words`` words, so their size is
     bounded; documents are looked through once for each block. Null and empty texts on either side,

@@ -123,6 +123,27 @@ def test_overlaps_tolerate_changed_words(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(3, 7), (5, 7)}
 
 
+def test_every_copy_of_a_passage_is_found(spark):
+    rng = np.random.default_rng(8)
+    items = [[f"q{i}w{k}" for k in range(n)] for i, n in enumerate((20, 60, 13, 6))]
+    docs, planted = [], {}
+    for doc in range(60):
+        words, places = [f"d{k}" for k in range(int(rng.integers(0, 9)))], []
+        for item in rng.integers(0, len(items), int(rng.integers(0, 5))).tolist():
+            places.append((item, len(words), len(items[item])))
+            words += [*items[item], *(f"x{k}" for k in range(30))]
+        docs.append((doc, " ".join(words), "clash"))
+        planted[doc] = sorted(places)
+    benchmark = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(items)], "item_id long, text string")
+    frame = spark.createDataFrame([*docs, docs[0]], "doc_id long, text string, overlaps string")
+    for row in decontamination.find_overlaps(frame, benchmark).collect():
+        # A stretch may take in a few unequal words at its ends.
+        found = sorted((o["item_id"], o["first_word"], o["n_equal"]) for o in row["overlaps"])
+        assert found == planted[row["doc_id"]]
+    assert decontamination.find_overlaps(frame, benchmark.where("false")).where("size(overlaps) > 0").count() == 0
+    assert decontamination.find_overlaps(frame.where("false"), benchmark).count() == 0
+
+
 def test_nearest_codes_match_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = [(k, rng.normal(size=24).tolist()) for k in range(150)] + [(200 + k, [1.0] * 24) for k in range(15)]
