@@ -17,6 +17,9 @@ JOB_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+# Deletes the shuffle files of a query when it ends.
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **extra: str) -> SparkSession:
     """Create (or reuse) a session with the job settings; used by tests and local runs."""
@@ -95,8 +98,18 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a scratch table and read it back.
 
     Unlike ``checkpoint()`` this runs the plan once, keeps column pruning for later readers
-    and leaves Parquet files that survive the loss of any executor.
+    and leaves Parquet files that survive the loss of any executor. Shuffle files of the plan are
+    deleted as soon as the table is written, so long jobs need disk for one step at a time.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    spark.conf.set(CLEAN_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(CLEAN_SHUFFLES)
+        else:
+            spark.conf.set(CLEAN_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
