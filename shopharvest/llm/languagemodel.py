@@ -5,59 +5,69 @@ parent restaurant that all contexts share, and a new table of the parent from eq
 known words and one unknown word. Gibbs sampling decides which customers share tables, and the
 predictive probabilities of several seatings are averaged.
 
-All training texts are counted. Documents are cut into slices, and each slice sends its distinct
-pairs of words, packed, to the buckets that their first words belong to. A bucket holds all guests
-of its contexts, seats them and answers every slice. Contexts are thus seated side by side, each
-bucket judging the parent by the words it sees itself.
-
-A pair is known by 38 bits of its second word and 26 bits of the first beside the bucket; pairs that
-share these bits share their counts. Word counts use 64 bits.
+All training texts are counted. Documents are cut into slices. Each slice sends its distinct pairs of
+words, packed, to buckets chosen by a hash of the pair, so a frequent word is spread over all of them,
+and learns how often each pair occurs. Seating then goes in sweeps: slices seat the pairs they own and
+send each word's tables, as context and as order, to the bucket of the word. That seats the parent and
+answers with sums over all texts, which the next sweep goes by.
+
+The draws for a pair depend on its hash and the sweep alone. Every slice that holds the pair thus finds
+the same seating by itself, also when a lost task runs again.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopharvest.llm.tables import drop_spent_shuffles, fold, read, slices, text_column
-from shopharvest.llm.words import split_words
+from shopharvest.llm.tables import fold, read, slices, text_column
+from shopharvest.llm.words import mixed, split_words
 from shopharvest.session import write_once
 
 SLICE = 6 << 20
 DISCOUNT, STRENGTH = 0.75, 1.0
 ROOT_DISCOUNT = 0.5
 _U = np.uint64
-_WORD_BITS = 38
 
 
-def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
+def _drawn(key: np.ndarray, step: int) -> np.ndarray:
+    """Numbers from 0 to below 1 that depend on the key and the step alone."""
+    return (mixed(mixed(key + _U(step)) + _U(step)) >> _U(11)) * 2.0**-53
+
+
+def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, key: np.ndarray) -> np.ndarray:
     """Sample how many tables the customers of each dish take when they come in one by one.
 
     ``fresh`` is the weight of a new table: strength plus discount for each table of the
     restaurant, times the chance of the dish in the parent. The first customers are drawn singly;
-    after that the wait for the next new table is drawn at once.
+    after that the wait for the next new table is drawn at once. Equal keys draw equal numbers.
     """
     tables = np.minimum(customers, 1)
+    more = np.flatnonzero(customers > 1)
     for seated in range(1, 17):
-        more = np.flatnonzero(customers > seated)
+        more = more[customers[more] > seated]
         weight = fresh[more]
-        tables[more] += rng.random(len(more)) * (weight + seated - discount * tables[more]) < weight
-    open_ = np.flatnonzero(customers > 17)
+        tables[more] += _drawn(key[more], seated) * (weight + seated - discount * tables[more]) < weight
+    open_ = more[customers[more] > 17]
     seated = np.full(len(open_), 17.0)
+    step = 17
     while len(open_):
-        taken = seated - discount * tables[open_]
-        wait = np.exp(np.minimum(-np.log(1 - rng.random(len(open_))) / np.maximum(fresh[open_], 1e-300), 50.0))
-        seated = np.maximum(seated + 1, discount * tables[open_] + taken * wait)
+        # The chance that no table opens up to a customer falls like a power of this shifted number.
+        shift = discount * tables[open_] - (fresh[open_] - 1) / 2
+        wait = np.exp(np.minimum(-np.log(1 - _drawn(key[open_], step)) / np.maximum(fresh[open_], 1e-300), 50.0))
+        seated = np.maximum(seated + 1, np.ceil(shift + (seated - shift) * wait))
         on = seated <= customers[open_]
         open_, seated = open_[on], seated[on]
         tables[open_] += 1
+        step += 1
     return tables
 
 
@@ -104,70 +114,153 @@ def _word_slices(docs: DataFrame) -> DataFrame:
     return write_once(docs.mapInArrow(cut, schema), "word-slices")
 
 
-def _pairs(batch: pa.RecordBatch, k: int, buckets: int):
-    """Words of a slice with ends, and its distinct pairs by bucket.
-
-    Returns each token's place and document, its pair, and of all pairs bucket, key and count in
-    training texts.
-    """
-    n = batch.column("counts")[k].values.to_numpy()
-    word = np.zeros(int(n.sum()) + len(n), np.int64)
-    end = np.zeros(len(word), bool)
-    end[np.cumsum(n + 1) - 1] = True
-    word[~end] = batch.column("places")[k].values.to_numpy()
-    row = np.repeat(np.arange(len(n)), n + 1)
-    name = batch.column("words")[k].values.to_numpy().view(np.uint64)
-    before = np.concatenate([[0], word[:-1]])  # a text begins after the end of another
-    context = name[before] * _U(0x9E3779B97F4A7C15)
-    bucket = (context >> _U(40)) % _U(buckets)
-    key = (context & _U((1 << 26) - 1)) << _U(_WORD_BITS) | name[word] >> _U(64 - _WORD_BITS)
-    order = np.lexsort((key, bucket))
-    bucket, key = bucket[order], key[order]
-    first = np.concatenate([[True], (key[1:] != key[:-1]) | (bucket[1:] != bucket[:-1])])
-    pair = np.empty(len(word), np.int64)
-    pair[order] = np.cumsum(first) - 1
-    learn = batch.column("learn")[k].values.to_numpy(zero_copy_only=False)[row]
-    return word, row, pair, bucket[first], key[first], np.bincount(pair[learn], minlength=int(first.sum()))
-
-
-def _packed_counts(count: np.ndarray) -> bytes:
-    """Counts in one, two or four bytes each, as the largest needs."""
+class _Pairs:
+    """Words of a slice with ends, and its distinct pairs in the order in which they are sent."""
+
+    def __init__(self, batch: pa.RecordBatch, k: int, buckets: int):
+        n = batch.column("counts")[k].values.to_numpy()
+        self.word = np.zeros(int(n.sum()) + len(n), np.int64)
+        inside = np.ones(len(self.word), bool)
+        inside[np.cumsum(n + 1) - 1] = False
+        self.word[inside] = batch.column("places")[k].values.to_numpy()
+        self.row = np.repeat(np.arange(len(n)), n + 1)
+        self.name = batch.column("words")[k].values.to_numpy().view(np.uint64)
+        before = np.concatenate([[0], self.word[:-1]])  # a text begins after the end of another
+        code, pair = np.unique(before * len(self.name) + self.word, return_inverse=True)
+        context, word = np.divmod(code, len(self.name))
+        key = mixed(mixed(self.name[context]) + self.name[word])
+        bucket = (key >> _U(40)) % _U(buckets)
+        order = np.argsort(bucket.astype(np.int32), kind="stable")
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        self.pair = rank[pair]
+        self.context, self.after, self.key = context[order], word[order], key[order]
+        self.edges = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+
+
+def _word_edges(name: np.ndarray, buckets: int) -> list[int]:
+    """Where the words of each bucket begin among sorted words."""
+    return np.searchsorted((name >> _U(32)) * _U(buckets) >> _U(32), np.arange(buckets + 1)).tolist()
+
+
+def _packed(count: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs."""
     most = int(count.max())
-    return count.astype("<u1" if most < 1 << 8 else "<u2" if most < 1 << 16 else "<u4").tobytes()
-
-
-def _packed_log(value: np.ndarray) -> np.ndarray:
-    """Shares between 0 and 1 in 16 bits, to about a thousandth of their size; 0 stays 0."""
-    with np.errstate(divide="ignore"):
-        return np.where(value > 0, np.clip(65535 + np.log(value) * 1024, 1, 65535), 0).astype(np.uint16)
+    size = 1 if most < 1 << 8 else 2 if most < 1 << 16 else 4 if most < 1 << 32 else 8
+    return count.astype(f"<u{size}").tobytes()
+
+
+def _unpacked(packed: bytes, n: int) -> np.ndarray:
+    return np.frombuffer(packed, f"<u{len(packed) // n}").astype(np.int64)
+
+
+def _messages(number: int, edges: list[int], names: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+    """What a slice sends to each bucket: names and, packed, their counts."""
+    used = [b for b in range(len(edges) - 1) if edges[b] < edges[b + 1]]
+    columns = [pa.array([number] * len(used), pa.int64()), pa.array(used, pa.int64())]
+    columns.append(pa.array([names[edges[b] : edges[b + 1]].tobytes() for b in used], pa.binary()))
+    for count in counts:
+        columns.append(pa.array([_packed(count[edges[b] : edges[b + 1]]) for b in used], pa.binary()))
+    return pa.RecordBatch.from_arrays(columns, names=["slice", "bucket", "names", "a", "b", "c"][: 3 + len(counts)])
+
+
+def _gathered(table: pa.Table, *columns: str):
+    """Of one bucket's messages: slices, ends of their parts, distinct names, first places, places and sums."""
+    bucket = table["bucket"][0].as_py()
+    # In an order of the bucket's own, so that no slice is the first to hold a pair in all buckets.
+    table = table.take(np.argsort(mixed(table["slice"].to_numpy().view(np.uint64) + _U(bucket))))
+    packed = table["names"].to_pylist()
+    sizes = [len(x) // 8 for x in packed]
+    names, first, place = np.unique(np.frombuffer(b"".join(packed), np.uint64), return_index=True, return_inverse=True)
+    sums = [
+        np.bincount(place, np.concatenate([_unpacked(x, n) for x, n in zip(table[c].to_pylist(), sizes)]), len(names)).astype(np.int64)
+        for c in columns
+    ]
+    return table["slice"].to_pylist(), np.cumsum(sizes).tolist(), names, first, place, sums
+
+
+_REPLY = "slice long, kind int, bucket long, answer array<binary>, tokens long, types long, orders long, tables long"
+
+
+def _replies(slices: list, ends: list[int], kind: int, bucket: int, place: np.ndarray, values: list, sums: tuple) -> pa.Table:
+    """The values of each slice's names in the order sent, and one row with sums over the bucket."""
+    starts = [0, *ends[:-1]]
+    answers = [[_packed(v[place[a:b]]) for v in values] for a, b in zip(starts, ends)]
+    n = len(slices)
+    columns = {
+        "slice": pa.array([*slices, None], pa.int64()),
+        "kind": pa.array([kind] * (n + 1), pa.int32()),
+        "bucket": pa.array([bucket] * (n + 1), pa.int64()),
+        "answer": pa.array([*answers, None], pa.list_(pa.binary())),
+    }
+    for name, total in zip(("tokens", "types", "orders", "tables"), sums):
+        columns[name] = pa.array([None] * n + [int(total)], pa.int64())
+    return pa.table(columns)
+
+
+def _count_pairs(table: pa.Table) -> pa.Table:
+    """How often each pair occurs in training texts, doubled, and one more for the slice that owns it."""
+    slices, ends, _, first, place, (total,) = _gathered(table, "a")
+    owned = np.zeros(len(place), np.int64)
+    owned[first] = 1
+    bucket = table["bucket"][0].as_py()
+    return _replies(slices, ends, 0, bucket, np.arange(len(place)), [2 * total[place] + owned], (0, 0, 0, 0))
+
+
+class _Heard:
+    """Replies to a slice, put back in the order of its pairs and words."""
+
+    def __init__(self, replies: list, pairs: _Pairs, buckets: int):
+        edges = _word_edges(pairs.name, buckets)
+        n = len(pairs.key)
+        found = np.zeros(n, np.int64)
+        self.words: dict[int, np.ndarray] = {}
+        for reply in replies:
+            kind, b = reply["kind"], reply["bucket"]
+            start, end = (edges if kind else pairs.edges)[b : b + 2]
+            if kind:
+                known = self.words.setdefault(kind, np.zeros((4, len(pairs.name)), np.int64))
+                for k, packed in enumerate(reply["answer"]):
+                    known[k, start:end] = _unpacked(packed, end - start)
+            else:
+                found[start:end] = _unpacked(reply["answer"][0], end - start)
+        self.count, self.owned = found >> 1, (found & 1).astype(bool)
+
+
+def _parent(known: np.ndarray, total: dict) -> np.ndarray:
+    """Chance of each word in the parent restaurant."""
+    _, _, orders, tables = known
+    fresh = STRENGTH + ROOT_DISCOUNT * total["tables"]
+    return (orders - ROOT_DISCOUNT * tables + fresh / (total["types"] + 1)) / (STRENGTH + total["orders"])
+
+
+def _seat_pairs(pairs: _Pairs, count: np.ndarray, known: np.ndarray, total: dict, sweep: int) -> np.ndarray:
+    """Tables of each pair in a sweep that goes by the sums of the sweep before."""
+    tables = np.minimum(count, 1)
+    some = np.flatnonzero(count > 1)
+    fresh = (STRENGTH + DISCOUNT * known[1])[pairs.context[some]] * _parent(known, total)[pairs.after[some]]
+    tables[some] = seat(count[some], fresh, DISCOUNT, pairs.key[some] + _U(sweep << 32))
+    return tables
 
 
-def _unpacked(value: np.ndarray) -> np.ndarray:
-    return np.where(value > 0, np.exp((value.astype(float) - 65535) / 1024), 0.0)
+def _parent_seating(sweep: int, before: dict | None) -> Callable[[pa.Table], pa.Table]:
+    """Seating of one bucket's words in the parent, from the tables that slices report."""
 
+    def seat_parent(table: pa.Table) -> pa.Table:
+        slices, ends, names, _, place, (seen, rooms, orders) = _gathered(table, "a", "b", "c")
+        tables = np.minimum(orders, 1)
+        if before:
+            fresh = (STRENGTH + ROOT_DISCOUNT * before["tables"]) / (before["types"] + 1)
+            tables = seat(orders, np.full(len(orders), fresh), ROOT_DISCOUNT, names + _U(sweep << 32))
+        sums = seen.sum(), (seen > 0).sum(), orders.sum(), tables.sum()
+        bucket = table["bucket"][0].as_py()
+        return _replies(slices, ends, sweep + 1, bucket, place, [seen, rooms, orders, tables], sums)
 
-def _seat_bucket(key: np.ndarray, count: np.ndarray, sweeps: int, kept: int, seed: int):
-    """Own share of each pair, share left to the parent, and customers who ordered nothing from it."""
-    word, names = np.unique(key & _U((1 << _WORD_BITS) - 1), return_inverse=True)
-    room = np.unique(key >> _U(_WORD_BITS), return_inverse=True)[1]
-    guests = np.bincount(room, count) + STRENGTH
-    rng = np.random.default_rng(seed)
-    tables = np.minimum(count, 1)
-    own, left, spared = np.zeros(len(key)), np.zeros(len(key)), np.zeros(len(key))
-    for sweep in range(sweeps):
-        ordered = np.bincount(names, tables, len(word))
-        chance = (ordered / max(1.0, ordered.sum()))[names]
-        fresh = STRENGTH + DISCOUNT * np.bincount(room, tables)
-        tables = seat(count, fresh[room] * chance, DISCOUNT, rng)
-        if sweep >= sweeps - kept:
-            own += (count - DISCOUNT * tables) / guests[room] / kept
-            left += ((STRENGTH + DISCOUNT * np.bincount(room, tables)) / guests)[room] / kept
-            spared += (count - tables) / kept
-    return own, left, word, np.bincount(names, spared, len(word))
+    return seat_parent
 
 
 def score_texts(
-    docs: DataFrame, learn: Column, sweeps: int = 4, kept: int = 2, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, learn: Column, sweeps: int = 2, kept: int = 2, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Log10 probability of every text, learned from the rows that ``learn`` selects.
 
@@ -175,137 +268,91 @@ def score_texts(
     the end alone. Columns: ``key``, ``learn``, ``n_tokens``, ``n_known`` (tokens that occur in
     training texts), ``train_tokens``, ``base_score`` (a smoothed word-frequency model) and
     ``score``; perplexity is ``10 ** (-score / n_tokens)``. Every row gives one row. In both scores
-    all words that training texts lack count as one unknown word.
+    all words that training texts lack count as one unknown word. ``sweeps`` seatings are sampled,
+    the first from one table for each pair; the last ``kept`` are averaged.
     """
+    if not 1 <= kept <= sweeps:
+        raise ValueError("kept must lie between 1 and sweeps")
     named = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     parts = _word_slices(named)
-    buckets = max(16, 2 * parts.count())  # what a bucket gathers stays the same for any input
+    buckets = max(16, parts.count() // 2)  # what a bucket gathers stays the same for any input
 
-    def send(batches):
+    def send_pairs(batches):
         for batch in batches:
             for k in range(batch.num_rows):
-                *_, bucket, pairs, count = _pairs(batch, k, buckets)
-                edge = np.searchsorted(bucket, np.arange(buckets + 1)).tolist()
-                used = [b for b in range(buckets) if edge[b] < edge[b + 1]]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([batch.column("slice")[k].as_py()] * len(used), pa.int64()),
-                        pa.array(used, pa.int64()),
-                        pa.array([pairs[edge[b] : edge[b + 1]].tobytes() for b in used], pa.binary()),
-                        pa.array([_packed_counts(count[edge[b] : edge[b + 1]]) for b in used], pa.binary()),
-                    ],
-                    names=["slice", "bucket", "pairs", "count"],
-                )
-
-    def seat_all(table: pa.Table) -> pa.Table:
-        names, sizes = table["slice"].to_pylist(), [len(x) // 8 for x in table["pairs"].to_pylist()]
-        pairs, place = np.unique(np.frombuffer(b"".join(table["pairs"].to_pylist()), np.uint64), return_inverse=True)
-        count = np.concatenate([np.frombuffer(x, f"<u{len(x) // n}") for x, n in zip(table["count"].to_pylist(), sizes)])
-        total = np.bincount(place, count, len(pairs)).astype(np.int64)
-        bucket = table["bucket"][0].as_py()
-        own, left, word, spared = _seat_bucket(pairs, total, sweeps, kept, bucket)
-        answer = np.stack([_packed_log(own)[place], _packed_log(left)[place]])
-        ends = np.cumsum(sizes).tolist()
-        packed = [answer[:, e - n : e].tobytes() for e, n in zip(ends, sizes)]
-        some = spared > 0
-        # Slice -1: customers of each word that ordered nothing from the parent.
-        packed.append(word[some].tobytes() + spared[some].tobytes())
-        columns = [pa.array([*names, -1], pa.int64()), pa.array([bucket] * len(packed), pa.int64()), pa.array(packed, pa.binary())]
-        return pa.table(columns, names=["slice", "bucket", "answer"])
-
-    sent = parts.select("slice", "learn", "counts", "places", "words").mapInArrow(
-        send, "slice long, bucket long, pairs binary, count binary"
-    )
-    seated = write_once(
-        sent.groupBy("bucket").applyInArrow(seat_all, "slice long, bucket long, answer binary"), "seated-pairs"
-    )
-    drop_spent_shuffles(docs.sparkSession)
+                pairs = _Pairs(batch, k, buckets)
+                learned = batch.column("learn")[k].values.to_numpy(zero_copy_only=False)[pairs.row]
+                count = np.bincount(pairs.pair[learned], minlength=len(pairs.key))
+                yield _messages(batch.column("slice")[k].as_py(), pairs.edges, pairs.key, count)
+
+    sent = parts.drop("keys", "seen").mapInArrow(send_pairs, "slice long, bucket long, names binary, a binary")
+    heard = [write_once(sent.groupBy("bucket").applyInArrow(_count_pairs, _REPLY), "pair-counts")]
+    totals: list[dict] = []
+
+    def with_replies(*columns: str, tables: list[DataFrame]) -> DataFrame:
+        replies = tables[0]
+        for table in tables[1:]:
+            replies = replies.union(table)
+        replies = replies.where("slice is not null").groupBy("slice")
+        replies = replies.agg(F.collect_list(F.struct("kind", "bucket", "answer")).alias("replies"))
+        return parts.select("slice", "learn", "counts", "places", "words", *columns).join(replies, "slice")
+
+    for sweep in range(sweeps + 1):
+        before = totals[-1] if totals else None
+
+        def send_tables(batches, sweep=sweep, before=before):
+            for batch in batches:
+                for k in range(batch.num_rows):
+                    pairs = _Pairs(batch, k, buckets)
+                    found = _Heard(batch.column("replies")[k].as_py(), pairs, buckets)
+                    own = np.where(found.owned, found.count, 0)
+                    tables = _seat_pairs(pairs, own, found.words[sweep], before, sweep) if sweep else np.minimum(own, 1)
+                    n = len(pairs.name)
+                    rooms = np.bincount(pairs.context, tables, n).astype(np.int64)
+                    orders = np.bincount(pairs.after, tables, n).astype(np.int64)
+                    seen = batch.column("seen")[k].values.to_numpy()
+                    number = batch.column("slice")[k].as_py()
+                    yield _messages(number, _word_edges(pairs.name, buckets), pairs.name, seen, rooms, orders)
+
+        sent = with_replies("seen", tables=[heard[0], *heard[1:][-1:]]).mapInArrow(
+            send_tables, "slice long, bucket long, names binary, a binary, b binary, c binary"
+        )
+        heard.append(write_once(sent.groupBy("bucket").applyInArrow(_parent_seating(sweep, before), _REPLY), "word-tables"))
+        sums = heard[-1].agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("tokens", "types", "orders", "tables")))
+        totals.append(sums.first().asDict())
 
-    def spare(batches):
-        for batch in batches:
-            for packed in batch.column("answer").to_pylist():
-                half = len(packed) // 2
-                word, n = np.frombuffer(packed[:half], np.int64), np.frombuffer(packed[half:])
-                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], names=["short", "spared"])
-
-    # Words of slices meet all their counts, and what their customers spared the parent.
-    words = parts.select("slice", F.posexplode(F.arrays_zip("words", "seen")).alias("place", "x"))
-    words = words.select(
-        F.shiftrightunsigned(F.col("x.words"), 64 - _WORD_BITS).alias("short"),
-        "slice",
-        "place",
-        F.col("x.words").alias("word"),
-        F.col("x.seen").alias("seen"),
-        F.lit(0.0).alias("spared"),
-    )
-    spared = seated.where("slice < 0").select("answer").mapInArrow(spare, "short long, spared double")
-    spared = spared.groupBy("short").agg(F.sum("spared").alias("spared"))
-    nothing = [F.lit(None).cast("long").alias(name) for name in ("slice", "place", "word")]
-    same_short, same = Window.partitionBy("short"), Window.partitionBy("short", "word")
-    counted = (
-        words.union(spared.select("short", *nothing, F.lit(0), "spared"))
-        .withColumn("spared", F.sum("spared").over(same_short))
-        .withColumn("count", F.sum("seen").over(same))
-        .withColumn("first", F.row_number().over(same.orderBy("slice")) == 1)
-        .where("slice is not null")
-        .withColumn("orders", F.when(F.col("count") > 0, F.greatest(F.round(F.col("count") - F.col("spared")), F.lit(1))).otherwise(0).cast("long"))
-        .select("slice", "place", "count", "orders", "first")
-    )
-    counted = write_once(counted, "word-counts")
-    total = (
-        counted.where("first and count > 0")
-        .agg(F.sum("count").alias("tokens"), F.count("*").alias("types"), F.sum("orders").alias("orders"))
-        .first()
-    )
-    drop_spent_shuffles(docs.sparkSession)
-    tokens, types, orders = int(total["tokens"] or 0), int(total["types"]), int(total["orders"] or 0)
-    answers = counted.groupBy("slice").agg(F.collect_list(F.struct("place", "count", "orders")).alias("words_found"))
-    replies = seated.where("slice >= 0").groupBy("slice").agg(F.collect_list(F.struct("bucket", "answer")).alias("pairs_found"))
-    kind = docs.schema[key].dataType.simpleString()
+    tokens, types = totals[0]["tokens"], totals[0]["types"]
     floor = math.log10(tokens + 0.5 * (types + 1))
-    # Where the parent orders from: every known word and one unknown word alike. In the parent
-    # itself each known word is taken to have one table.
-    chance = 1 / (types + 1)
 
     def add_up(batches):
         for batch in batches:
             for k in range(batch.num_rows):
-                found = batch.column("words_found")[k].values
-                place = found.field("place").to_numpy()
-                count, ordered = np.zeros((2, len(place)), np.int64)
-                count[place], ordered[place] = found.field("count").to_numpy(), found.field("orders").to_numpy()
-                base = np.log10(count + 0.5) - floor
-                held = ordered - ROOT_DISCOUNT * np.minimum(ordered, 1)
-                parent = (held + (STRENGTH + ROOT_DISCOUNT * types) * chance) / (STRENGTH + max(orders, types))
-                word, row, pair, bucket, _, _ = _pairs(batch, k, buckets)
-                own, left = np.zeros(len(bucket)), np.ones(len(bucket))
-                edge = np.searchsorted(bucket, np.arange(buckets + 1)).tolist()
-                for reply in batch.column("pairs_found")[k].as_py():
-                    b, answer = reply["bucket"], np.frombuffer(reply["answer"], np.uint16).reshape(2, -1)
-                    own[edge[b] : edge[b + 1]], left[edge[b] : edge[b + 1]] = _unpacked(answer)
-                value = np.log10(own[pair] + left[pair] * parent[word])
-                n = np.bincount(row)
+                pairs = _Pairs(batch, k, buckets)
+                found = _Heard(batch.column("replies")[k].as_py(), pairs, buckets)
+                chance = np.zeros(len(pairs.key))
+                for sweep in range(sweeps - kept + 1, sweeps + 1):
+                    tables = _seat_pairs(pairs, found.count, found.words[sweep], totals[sweep - 1], sweep)
+                    known = found.words[sweep + 1]
+                    left = (STRENGTH + DISCOUNT * known[1])[pairs.context] * _parent(known, totals[sweep])[pairs.after]
+                    chance += (found.count - DISCOUNT * tables + left) / (STRENGTH + known[0])[pairs.context] / kept
+                seen = found.words[sweeps + 1][0]
+                n = np.bincount(pairs.row)
                 columns = [
                     batch.column("keys")[k].values,
                     batch.column("learn")[k].values,
                     pa.array(n),
-                    pa.array(np.bincount(row, count[word] > 0).astype(np.int64)),
+                    pa.array(np.bincount(pairs.row, seen[pairs.word] > 0).astype(np.int64)),
                     pa.array(np.full(len(n), tokens)),
-                    pa.array(np.bincount(row, base[word])),
-                    pa.array(np.bincount(row, value)),
+                    pa.array(np.bincount(pairs.row, (np.log10(seen + 0.5) - floor)[pairs.word])),
+                    pa.array(np.bincount(pairs.row, np.log10(chance)[pairs.pair])),
                 ]
                 names = [key, "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return (
-        parts.select("slice", "keys", "learn", "counts", "places", "words")
-        .join(answers, "slice")
-        .join(replies, "slice")
-        .drop("slice")
-        .mapInArrow(
-            add_up,
-            f"{key} {kind}, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
-        )
+    kind = docs.schema[key].dataType.simpleString()
+    return with_replies("keys", tables=[heard[0], *heard[-kept - 1 :]]).mapInArrow(
+        add_up,
+        f"{key} {kind}, learn boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import ctypes
-import gc
 import os
 import shutil
 from pathlib import Path
@@ -39,16 +38,6 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def drop_spent_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished jobs now.
-
-    It deletes them once the driver's garbage collector finds that no plan refers to them, which may be
-    long after a job that needs much disk has moved on to its next step.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def fold(key: Column, folds: int) -> Column:
     """Number of the fold that a key falls in: crc32 of its text modulo ``folds``."""
     return F.crc32(key.cast("string")) % folds
