@@ -71,6 +71,18 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, key: np.ndar
     return tables
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit numbers by their lowest bytes, next bytes and so on, which compresses small and sorted ones well."""
+    planes = np.ascontiguousarray(values.astype(np.int64, copy=False).view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.Codec("zstd", 1).compress(planes, asbytes=True)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.Codec("zstd").decompress(packed[8:], 8 * n), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).ravel()
+
+
 def _list(values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
@@ -98,22 +110,25 @@ def _word_slices(docs: DataFrame) -> DataFrame:
                 batch.column("key"),
                 batch.column("learn"),
                 pa.array(np.bincount(row, minlength=len(texts))),
-                pa.array(word.astype(np.int32)),
-                pa.array(names.view(np.int64)),
-                pa.array(seen),
             ]
+            packed = [pa.array([_packed(x)], pa.binary()) for x in (word, names.view(np.int64), seen)]
             names = ["slice", "keys", "learn", "counts", "places", "words", "seen"]
-            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *map(_list, columns)], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *map(_list, columns), *packed], names=names)
             number += 1
 
     key = docs.schema["key"].dataType.simpleString()
     schema = (
-        f"slice long, keys array<{key}>, learn array<boolean>, counts array<long>, places array<int>,"
-        " words array<long>, seen array<long>"
+        f"slice long, keys array<{key}>, learn array<boolean>, counts array<long>,"
+        " places binary, words binary, seen binary"
     )
     return write_once(docs.mapInArrow(cut, schema), "word-slices")
 
 
+def _edges(key: np.ndarray, buckets: int) -> list[int]:
+    """Where the keys of each bucket begin among sorted keys."""
+    return np.searchsorted((key >> _U(32)) * _U(buckets) >> _U(32), np.arange(buckets + 1)).tolist()
+
+
 class _Pairs:
     """Words of a slice with ends, and its distinct pairs in the order in which they are sent."""
 
@@ -122,43 +137,26 @@ class _Pairs:
         self.word = np.zeros(int(n.sum()) + len(n), np.int64)
         inside = np.ones(len(self.word), bool)
         inside[np.cumsum(n + 1) - 1] = False
-        self.word[inside] = batch.column("places")[k].values.to_numpy()
+        self.word[inside] = _unpacked(batch.column("places")[k].as_py())
         self.row = np.repeat(np.arange(len(n)), n + 1)
-        self.name = batch.column("words")[k].values.to_numpy().view(np.uint64)
+        self.name = _unpacked(batch.column("words")[k].as_py()).view(np.uint64)
         before = np.concatenate([[0], self.word[:-1]])  # a text begins after the end of another
         code, pair = np.unique(before * len(self.name) + self.word, return_inverse=True)
         context, word = np.divmod(code, len(self.name))
         key = mixed(mixed(self.name[context]) + self.name[word])
-        bucket = (key >> _U(40)) % _U(buckets)
-        order = np.argsort(bucket.astype(np.int32), kind="stable")
+        order = np.argsort(key)
         rank = np.empty(len(order), np.int64)
         rank[order] = np.arange(len(order))
         self.pair = rank[pair]
         self.context, self.after, self.key = context[order], word[order], key[order]
-        self.edges = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
-
-
-def _word_edges(name: np.ndarray, buckets: int) -> list[int]:
-    """Where the words of each bucket begin among sorted words."""
-    return np.searchsorted((name >> _U(32)) * _U(buckets) >> _U(32), np.arange(buckets + 1)).tolist()
-
-
-def _packed(count: np.ndarray) -> bytes:
-    """Counts in as few bytes each as the largest needs."""
-    most = int(count.max())
-    size = 1 if most < 1 << 8 else 2 if most < 1 << 16 else 4 if most < 1 << 32 else 8
-    return count.astype(f"<u{size}").tobytes()
-
-
-def _unpacked(packed: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(packed, f"<u{len(packed) // n}").astype(np.int64)
+        self.edges = _edges(self.key, buckets)
 
 
 def _messages(number: int, edges: list[int], names: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
     """What a slice sends to each bucket: names and, packed, their counts."""
     used = [b for b in range(len(edges) - 1) if edges[b] < edges[b + 1]]
     columns = [pa.array([number] * len(used), pa.int64()), pa.array(used, pa.int64())]
-    columns.append(pa.array([names[edges[b] : edges[b + 1]].tobytes() for b in used], pa.binary()))
+    columns.append(pa.array([_packed(names[edges[b] : edges[b + 1]].view(np.int64)) for b in used], pa.binary()))
     for count in counts:
         columns.append(pa.array([_packed(count[edges[b] : edges[b + 1]]) for b in used], pa.binary()))
     return pa.RecordBatch.from_arrays(columns, names=["slice", "bucket", "names", "a", "b", "c"][: 3 + len(counts)])
@@ -169,14 +167,11 @@ def _gathered(table: pa.Table, *columns: str):
     bucket = table["bucket"][0].as_py()
     # In an order of the bucket's own, so that no slice is the first to hold a pair in all buckets.
     table = table.take(np.argsort(mixed(table["slice"].to_numpy().view(np.uint64) + _U(bucket))))
-    packed = table["names"].to_pylist()
-    sizes = [len(x) // 8 for x in packed]
-    names, first, place = np.unique(np.frombuffer(b"".join(packed), np.uint64), return_index=True, return_inverse=True)
-    sums = [
-        np.bincount(place, np.concatenate([_unpacked(x, n) for x, n in zip(table[c].to_pylist(), sizes)]), len(names)).astype(np.int64)
-        for c in columns
-    ]
-    return table["slice"].to_pylist(), np.cumsum(sizes).tolist(), names, first, place, sums
+    parts = [_unpacked(x) for x in table["names"].to_pylist()]
+    names, first, place = np.unique(np.concatenate(parts).view(np.uint64), return_index=True, return_inverse=True)
+    counts = (np.concatenate([_unpacked(x) for x in table[c].to_pylist()]) for c in columns)
+    sums = [np.bincount(place, n, len(names)).astype(np.int64) for n in counts]
+    return table["slice"].to_pylist(), np.cumsum([len(x) for x in parts]).tolist(), names, first, place, sums
 
 
 _REPLY = "slice long, kind int, bucket long, answer array<binary>, tokens long, types long, orders long, tables long"
@@ -211,7 +206,7 @@ class _Heard:
     """Replies to a slice, put back in the order of its pairs and words."""
 
     def __init__(self, replies: list, pairs: _Pairs, buckets: int):
-        edges = _word_edges(pairs.name, buckets)
+        edges = _edges(pairs.name, buckets)
         n = len(pairs.key)
         found = np.zeros(n, np.int64)
         self.words: dict[int, np.ndarray] = {}
@@ -221,9 +216,9 @@ class _Heard:
             if kind:
                 known = self.words.setdefault(kind, np.zeros((4, len(pairs.name)), np.int64))
                 for k, packed in enumerate(reply["answer"]):
-                    known[k, start:end] = _unpacked(packed, end - start)
+                    known[k, start:end] = _unpacked(packed)
             else:
-                found[start:end] = _unpacked(reply["answer"][0], end - start)
+                found[start:end] = _unpacked(reply["answer"][0])
         self.count, self.owned = found >> 1, (found & 1).astype(bool)
 
 
@@ -310,9 +305,9 @@ def score_texts(
                     n = len(pairs.name)
                     rooms = np.bincount(pairs.context, tables, n).astype(np.int64)
                     orders = np.bincount(pairs.after, tables, n).astype(np.int64)
-                    seen = batch.column("seen")[k].values.to_numpy()
+                    seen = _unpacked(batch.column("seen")[k].as_py())
                     number = batch.column("slice")[k].as_py()
-                    yield _messages(number, _word_edges(pairs.name, buckets), pairs.name, seen, rooms, orders)
+                    yield _messages(number, _edges(pairs.name, buckets), pairs.name, seen, rooms, orders)
 
         sent = with_replies("seen", tables=[heard[0], *heard[1:][-1:]]).mapInArrow(
             send_tables, "slice long, bucket long, names binary, a binary, b binary, c binary"
