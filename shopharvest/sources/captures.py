@@ -15,9 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopharvest.session import scratch_path
 from shopharvest.sources.reports import path_exists
 from shopharvest.sources.tables import CAPTURED_PAGES
 
+# Run folders whose page files one read takes, as Spark's driver keeps the name of every file of a read.
+FOLDERS_AT_ONCE = 100
+
 _PAGE_FILE = r"/(?:page_id=)?([0-9]+)(?:\.html|/[^/]*)$"
 
 
@@ -27,6 +31,20 @@ def run_folder(spark: SparkSession, root: str, tenant: str, run_id: int) -> str:
     return "/".join([root.rstrip("/"), name("shop", tenant), name("run", str(run_id))])
 
 
+def page_texts(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """``page_id`` and ``html`` of all page files in ``folders``, copied to one table a few folders at a time."""
+    path = scratch_path(spark, "page-texts")
+    for first in range(0, len(folders), FOLDERS_AT_ONCE):
+        files = spark.read.load(folders[first:first + FOLDERS_AT_ONCE], format="binaryFile", recursiveFileLookup=True)
+        pages = files.select(
+            F.regexp_extract("path", _PAGE_FILE, 1).cast("long").alias("page_id"),
+            F.regexp_replace(F.col("content").cast("string"), r"\n\z", "").alias("html"),
+        )
+        # Spark plans a task for every few files, however small they are.
+        pages.coalesce(spark.sparkContext.defaultParallelism).write.mode("append").parquet(path)
+    return spark.read.schema("page_id long, html string").parquet(path)
+
+
 def load_capture_folders(spark: SparkSession, root: str, runs: DataFrame) -> DataFrame:
     """The captured pages of ``runs`` (``tenant`` and ``run_id``), read from their folders only.
 
@@ -42,8 +60,4 @@ def load_capture_folders(spark: SparkSession, root: str, runs: DataFrame) -> Dat
     filled = [f"{folder}/content=pages" for folder in folders if path_exists(spark, f"{folder}/content=pages")]
     if not filled:
         return index.withColumn("html", F.lit(None).cast("string"))
-    files = spark.read.text(filled, wholetext=True, recursiveFileLookup=True)
-    pages = files.select(
-        F.regexp_extract("_metadata.file_path", _PAGE_FILE, 1).cast("long").alias("page_id"), F.regexp_replace("value", r"\n\z", "").alias("html")
-    )
-    return index.join(pages, "page_id", "left").select(*CAPTURED_PAGES.names)
+    return index.join(page_texts(spark, filled), "page_id", "left").select(*CAPTURED_PAGES.names)

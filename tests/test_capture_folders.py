@@ -1,10 +1,14 @@
 """Pages loaded from an archive of page files (made up here)."""
 
+import pytest
+
 from shopharvest.sources import captures
 from tests import fixtures as fx
 
 
-def test_pages_come_from_the_folders_of_named_runs(spark, tmp_path):
+@pytest.mark.parametrize("at_once", [1, 100])
+def test_pages_come_from_the_folders_of_named_runs(spark, tmp_path, monkeypatch, at_once):
+    monkeypatch.setattr(captures, "FOLDERS_AT_ONCE", at_once)
     root = str(tmp_path)
     texts = {1: "<p>a\r\n\n 门店 　", 2: "", 3: None, 4: "x\n", 5: "other", 6: None}
     runs = {1: ("a/b", 1), 2: ("a/b", 1), 3: ("a/b", 1), 4: ("007", 2), 5: ("007", 3), 6: ("7", 2)}
