@@ -1,9 +1,12 @@
 """Values and pages that are larger than usual keep their meaning."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from shopharvest.operators import markup, navigation, runs
 from shopharvest.session import checkpoint_dir, remove_scratch, scratch_path, write_once
+from tests import fixtures as fx
 
 
 def test_run_ids_of_nineteen_digits_are_kept(spark):
@@ -32,6 +35,15 @@ def test_pager_total_is_expanded_in_blocks(spark, monkeypatch):
     assert [r["page_no"] for r in got if r["captured"]] == [3]
 
 
+def test_pager_of_a_long_page_is_found_in_time_that_grows_with_the_page(spark):
+    pager = "<ul>" + "<li><a>7</a></li>" * 10_000 + '<li><a>12</a></li><li><a class="next_page">next</a></li></ul>'
+    pages = markup.parse_pages(fx.pages_df(spark, [{"kind": "member_list", "html": pager}]), tables=False)
+    began = time.monotonic()
+    assert [r["total"] for r in navigation.with_pager_total(pages).select("total").collect()] == [12]
+    # Comparing all elements with each other takes minutes here.
+    assert time.monotonic() - began < 20
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_can_be_removed(spark):
     path = scratch_path(spark, "test")
     assert path.startswith(checkpoint_dir(spark).rstrip("/"))
