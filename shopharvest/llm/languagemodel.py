@@ -35,6 +35,8 @@ from shopharvest.session import write_once
 SLICE = 6 << 20
 DISCOUNT, STRENGTH = 0.75, 1.0
 ROOT_DISCOUNT = 0.5
+# Dishes seated at once, and the tables of a dish that are drawn one by one.
+BLOCK, SINGLE_TABLES = 1 << 13, 1024
 _U = np.uint64
 
 
@@ -48,26 +50,62 @@ def seat(customers: np.ndarray, fresh: np.ndarray, discount: float, key: np.ndar
 
     ``fresh`` is the weight of a new table: strength plus discount for each table of the
     restaurant, times the chance of the dish in the parent. The first customers are drawn singly;
-    after that the wait for the next new table is drawn at once. Equal keys draw equal numbers.
+    after that the wait for the next new table is drawn at once, and for a dish of very many tables
+    the wait for a group of them, so that the work grows with the logarithm of its customers.
+    Equal keys draw equal numbers.
     """
     tables = np.minimum(customers, 1)
-    more = np.flatnonzero(customers > 1)
-    for seated in range(1, 17):
-        more = more[customers[more] > seated]
-        weight = fresh[more]
-        tables[more] += _drawn(key[more], seated) * (weight + seated - discount * tables[more]) < weight
-    open_ = more[customers[more] > 17]
+    # Dishes with like numbers of customers are handled together, in blocks that stay in fast memory.
+    first = np.minimum(customers, 17).astype(np.int8)
+    some = np.argsort(-first, kind="stable")[: np.count_nonzero(first > 1)]
+    for start in range(0, len(some), BLOCK):
+        at = some[start : start + BLOCK]
+        count, weight, name, taken = first[at], fresh[at], key[at], tables[at]
+        for seated in range(1, 17):
+            n = np.count_nonzero(count > seated)
+            chance = weight[:n] + seated - discount * taken[:n]
+            taken[:n] += _drawn(name[:n], seated) * chance < weight[:n]
+        tables[at] = taken
+    some = np.flatnonzero(customers > 17)
+    some = some[np.argsort(np.minimum(fresh[some], customers[some]))]
+    for start in range(0, len(some), BLOCK):
+        at = some[start : start + BLOCK]
+        tables[at] = _seat_more(customers[at], fresh[at], discount, key[at], tables[at])
+    return tables
+
+
+def _seat_more(
+    customers: np.ndarray, fresh: np.ndarray, discount: float, key: np.ndarray, tables: np.ndarray
+) -> np.ndarray:
+    """Tables after all customers, given those after the first 17."""
+    open_ = np.arange(len(customers))
     seated = np.full(len(open_), 17.0)
-    step = 17
+    step, opened = 17, 0
     while len(open_):
-        # The chance that no table opens up to a customer falls like a power of this shifted number.
-        shift = discount * tables[open_] - (fresh[open_] - 1) / 2
-        wait = np.exp(np.minimum(-np.log(1 - _drawn(key[open_], step)) / np.maximum(fresh[open_], 1e-300), 50.0))
-        seated = np.maximum(seated + 1, np.ceil(shift + (seated - shift) * wait))
-        on = seated <= customers[open_]
-        open_, seated = open_[on], seated[on]
-        tables[open_] += 1
+        group = max(1, (opened - SINGLE_TABLES) // 32)
+        weight = np.maximum(fresh[open_], 1e-300)
+        spent = -np.log(1 - _drawn(key[open_], step))
+        if group == 1:
+            # The chance that no table opens up to a customer falls like a power of this shifted number.
+            shift = discount * tables[open_] - (fresh[open_] - 1) / 2
+            wait = np.exp(np.minimum(spent / weight, 50.0))
+            reached = np.maximum(seated + 1, np.ceil(shift + (seated - shift) * wait))
+        else:
+            # Waits add up to a normal number, whose mean follows from the chance of each new table.
+            ahead = seated - discount * tables[open_] + (1 - discount) * weight
+            wait = discount * group + ahead * np.expm1(np.minimum(group / weight, 50.0))
+            normal = np.sqrt(2 * spent) * np.cos(2 * np.pi * _drawn(~key[open_], step))
+            spread = np.sqrt(wait * np.maximum(wait / group - 1, 0))
+            reached = seated + np.maximum(group, np.rint(wait + spread * normal))
+        left = customers[open_] - seated
+        on = reached <= customers[open_]
+        if group > 1:
+            tables[open_] += np.where(on, group, group * left / (reached - seated)).astype(np.int64)
+        else:
+            tables[open_] += on
+        open_, seated = open_[on], reached[on]
         step += 1
+        opened += group
     return tables
 
 
@@ -99,7 +137,8 @@ def _word_slices(docs: DataFrame) -> DataFrame:
             row = np.repeat(np.arange(len(texts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
             words = pc.list_flatten(parts).dictionary_encode()
             # The empty word, which splitting leaves here and there, stands for the end of a text.
-            hashed = [digest(w.encode().lower()) if w else 0 for w in words.dictionary.to_pylist()]
+            distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
+            hashed = [digest(w.lower()) if w else 0 for w in distinct]
             names, code = np.unique(np.array([0, *hashed], np.uint64), return_inverse=True)
             word = code[1:][words.indices.to_numpy(zero_copy_only=False)]
             row, word = row[word > 0], word[word > 0]
@@ -141,14 +180,15 @@ class _Pairs:
         self.row = np.repeat(np.arange(len(n)), n + 1)
         self.name = _unpacked(batch.column("words")[k].as_py()).view(np.uint64)
         before = np.concatenate([[0], self.word[:-1]])  # a text begins after the end of another
-        code, pair = np.unique(before * len(self.name) + self.word, return_inverse=True)
-        context, word = np.divmod(code, len(self.name))
-        key = mixed(mixed(self.name[context]) + self.name[word])
+        key = mixed(mixed(self.name)[before] + self.name[self.word])
         order = np.argsort(key)
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        self.pair = rank[pair]
-        self.context, self.after, self.key = context[order], word[order], key[order]
+        key = key[order]
+        new = np.ones(len(key), bool)
+        new[1:] = key[1:] != key[:-1]
+        self.pair = np.empty(len(key), np.int64)
+        self.pair[order] = np.cumsum(new) - 1
+        first = order[new]
+        self.context, self.after, self.key = before[first], self.word[first], key[new]
         self.edges = _edges(self.key, buckets)
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shopharvest.llm import languagemodel
 from shopharvest.llm.languagemodel import score_texts, seat
 
 # Made-up training texts with frequent and rare pairs.
@@ -40,6 +41,21 @@ def test_tables_follow_the_seating_of_single_customers():
     assert (seat(np.full(trials, customers), np.full(trials, fresh), discount, keys) == found).all()
 
 
+def test_very_frequent_dishes_are_seated_in_few_steps(monkeypatch):
+    customers, fresh, discount = 100_000, 2_000.0, 0.75
+    draws = []
+    drawn = languagemodel._drawn
+    monkeypatch.setattr(languagemodel, "_drawn", lambda key, step: draws.append(step) or drawn(key, step))
+    found = seat(np.full(400, customers), np.full(400, fresh), discount, np.arange(400, dtype=np.uint64))
+    assert len(draws) < found.min() / 5
+    rng = np.random.default_rng(2)
+    tables = np.ones(400)
+    for seated in range(1, customers):
+        tables += rng.random(400) * (fresh + seated - discount * tables) < fresh
+    assert found.mean() == pytest.approx(tables.mean(), rel=0.03)
+    assert found.std() == pytest.approx(tables.std(), rel=0.25)
+
+
 def test_base_score_counts_tokens_of_training_texts(spark):
     rows = [(1, "A b\tb", True), (1, "A b\tb", True), (None, None, True), (4, "a new b", False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, known boolean").withColumn("score", F.lit("x"))
