@@ -278,16 +278,20 @@ def write_token_files(
             )
 
         held = 0
-        for batch in slices(batches, text, 2 << 20):
+        for batch in slices(batches, text, 8 << 20):
             found, count = with_end(*encoder.encode(text_column(batch, text)), end_id)
-            keys.append(batch.column(key))
-            counts.append(count)
-            ids.append(found)
-            held += len(found)
-            if held >= BLOCK_IDS:
-                yield row()
-                first, held = first + held, 0
-                keys, counts, ids = [], [], []
+            ends = np.cumsum(count)
+            part = (ends - 1) // (BLOCK_IDS // 4)
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(count)]
+            for start, end in zip(cuts, cuts[1:]):
+                keys.append(batch.column(key).slice(start, end - start))
+                counts.append(count[start:end])
+                ids.append(found[ends[start] - count[start] : ends[end - 1]])
+                held += len(ids[-1])
+                if held >= BLOCK_IDS:
+                    yield row()
+                    first, held = first + held, 0
+                    keys, counts, ids = [], [], []
         if held:
             yield row()
 

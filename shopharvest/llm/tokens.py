@@ -25,13 +25,23 @@ _IRREGULAR = (
     r"[ \n][ \n]|[\t\x0b\x0c\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
-_MARKS = {",": 1, ".": 2}
+# A comma or full stop after a letter or digit is a word of its own.
+_MARKS = (",", ".")
+_MARKED = r"[\pL\pN][,.]$"
 
 # Byte-level merges work on printable characters: a byte that is not printable in Latin-1
 # stands as the next free character from U+0100 on.
 _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 _BYTES = {b: 0x100 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_CHARACTERS = np.array([_BYTES.get(b, b) for b in range(256)], "<u4")
 _SPACE = chr(_BYTES[0x20])
+_WHITE = "".join(chr(_BYTES.get(b, b)) for b in " \u00a0".encode())
+
+# Words after a space, and those of them that are nothing but simple letters.
+_SPACED = "^ [^ ]"
+_LETTERS = r"^ [A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}]+$"
+# Such words go to the library in runs, which costs less than one call for each.
+_RUN = 32
 
 
 def _joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -48,7 +58,7 @@ def tokenizer(path: str) -> WordTokenizer:
 class WordTokenizer:
     """Encodes batches of texts; ``most_words`` bounds the words remembered between batches."""
 
-    def __init__(self, path: str, most_words: int = 200_000):
+    def __init__(self, path: str, most_words: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
@@ -63,11 +73,18 @@ class WordTokenizer:
         self.most_words = most_words
         marks = [self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in _MARKS]
         self.by_word = self.by_word and all(len(ids) == 1 for ids in marks)
-        self.mark_ids = np.array([0, *(ids[0] for ids in marks if ids)], np.uint32)
+        self.mark_ids = np.array([ids[0] for ids in marks if ids], np.uint32)
+        # The merge step alone, for words that need no cutting.
+        self.merges = Tokenizer(self.tokenizer.model)
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens[[k for token, k in vocabulary.items() if token[:1] == _SPACE]] = True
+        # Words can share a run if no merge, but those of white space alone, reaches over the space between them.
+        self.in_runs = self.space_joins and not any(_SPACE in t[1:] and t.strip(_WHITE) for t in vocabulary)
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[str, int] = {}
+        self.words = pa.array([], pa.large_string())
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
@@ -75,37 +92,66 @@ class WordTokenizer:
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return _joined([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
-    def _single(self, word: str) -> str | None:
-        """The word as the merge step sees it, if it is nothing but simple letters."""
-        spaced = self.space_joins and word[:1] == " "
-        letters = word[1:] if spaced else word
-        if not letters.isalpha() or max(letters) >= "\u0250" or "\u0130" in letters:
-            return None
-        if not self.space_joins:
-            word = word.lower()
-        if letters.isascii():
-            return _SPACE + letters if spaced else word
-        return word.encode().decode("latin-1").translate(_BYTES)
-
-    def _slots(self, words: list[str]) -> np.ndarray:
+    def _runs(self, words: pa.Array, letters: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that each begin with a space."""
+        sizes = pc.utf8_length(words)
+        text = "".join(words.to_pylist())
+        if letters:
+            sizes = pc.binary_length(words)
+            text = _CHARACTERS[np.frombuffer(text.encode(), np.uint8)].tobytes().decode("utf-32-le")
+        ends = np.cumsum(sizes.to_numpy(zero_copy_only=False))
+        cuts = [0, *ends[_RUN - 1 : -1 : _RUN].tolist(), len(text)]
+        encoder = self.merges if letters else self.tokenizer
+        runs = encoder.encode_batch_fast([text[a:b] for a, b in zip(cuts, cuts[1:])], add_special_tokens=False)
+        ids, _ = _joined([e.ids for e in runs])
+        return ids, np.diff(np.flatnonzero(self.opens[ids]), append=len(ids))
+
+    def _single(self, word: str) -> list[int]:
+        """Ids of a word of simple letters, else none."""
+        if self.space_joins or not word.isalpha() or max(word) >= "\u0250" or "\u0130" in word:
+            return []
+        word = word.lower()
+        return [t.id for t in self.tokenizer.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES))]
+
+    def _singly(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = words.to_pylist()
+        found = [self._single(word) for word in words]
+        other = [k for k, ids in enumerate(found) if not ids]
+        for k, encoding in zip(
+            other, self.tokenizer.encode_batch_fast([words[k] for k in other], add_special_tokens=False)
+        ):
+            found[k] = encoding.ids
+        return _joined(found)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode words not seen before and remember them; gives their slots."""
+        slots = np.empty(len(words), np.int64)
+        kind = np.zeros(len(words), np.int8)
+        if self.in_runs:
+            kind += pc.match_substring_regex(words, _SPACED).to_numpy(zero_copy_only=False)
+            kind += pc.match_substring_regex(words, _LETTERS).to_numpy(zero_copy_only=False)
+        for k in range(3):
+            some = words.filter(pa.array(kind == k))
+            if len(some):
+                ids, sizes = self._runs(some, k == 2) if k else self._singly(some)
+                slots[kind == k] = np.arange(len(some)) + len(self.words)
+                self.words = pa.concat_arrays([self.words, some])
+                self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+                self.sizes = np.concatenate([self.sizes, sizes])
+                self.ids = np.concatenate([self.ids, ids])
+        return slots
+
+    def _slots(self, words: pa.Array) -> np.ndarray:
         """Where the ids of each word lie, after encoding the words not seen before."""
-        if len(self.slots) > self.most_words:
+        if len(self.words) > self.most_words:
             self._forget()
-        new = [w for w in dict.fromkeys(words) if w not in self.slots]
-        if new:
-            merge = self.tokenizer.model.tokenize
-            found = [single and [t.id for t in merge(single)] for single in map(self._single, new)]
-            other = [k for k, ids in enumerate(found) if not ids]
-            for k, encoding in zip(
-                other, self.tokenizer.encode_batch_fast([new[k] for k in other], add_special_tokens=False)
-            ):
-                found[k] = encoding.ids
-            ids, sizes = _joined(found)
-            self.slots.update(zip(new, range(len(self.slots), len(self.slots) + len(new))))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
-            self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = np.concatenate([self.ids, ids])
-        return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+        found = pc.index_in(words, value_set=self.words)
+        new = found.is_null()
+        slots = found.fill_null(0).to_numpy().astype(np.int64)
+        if found.null_count:
+            words = words.filter(new).dictionary_encode()
+            slots[new.to_numpy(zero_copy_only=False)] = self._learn(words.dictionary)[words.indices.to_numpy()]
+        return slots
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and how many each text has."""
@@ -129,36 +175,36 @@ class WordTokenizer:
         parts = pc.split_pattern(pc.replace_substring(texts, "\n", " \n "), " ")
         per_text = pc.list_value_length(parts).to_numpy(zero_copy_only=False).astype(np.int64)
         words = pc.list_flatten(parts).dictionary_encode()
-        code = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        known = words.dictionary.to_pylist()
+        code, known = words.indices.to_numpy(), words.dictionary
         if self.space_joins:
             # The first word of a text or line has no space before it, nor has a line feed.
-            feed = code == (known.index("\n") if "\n" in known else -1)
             spaced = np.ones(len(code), bool)
             spaced[(np.cumsum(per_text) - per_text)[per_text > 0]] = False
+            feed = np.flatnonzero(code == pc.index(known, "\n").as_py())
             spaced[feed] = False
-            spaced[1:][feed[:-1]] = False
-            code = code * 2 + spaced
-        used = np.zeros(len(known) * 2, bool)
-        used[code] = True
-        used = np.flatnonzero(used)
-        if self.space_joins:
-            strings = [" " + known[c >> 1] if c & 1 else known[c >> 1] for c in used.tolist()]
-        else:
-            strings = [known[c] for c in used.tolist()]
-        # A comma or full stop after a letter is a word of its own.
-        mark = np.fromiter((_MARKS.get(w[-1:], 0) and w[-2:-1].isalnum() and _MARKS[w[-1]] for w in strings), np.int64)
-        slot, marked = np.zeros((2, len(known) * 2), np.int64)
-        slot[used] = self._slots([w[:-1] if m else w for w, m in zip(strings, mark.tolist())])
-        marked[used] = mark
-        slot, marked = slot[code], marked[code]
-        sizes = self.sizes[slot] + (marked > 0)
-        place = ragged(self.starts[slot], sizes)
-        ids = np.append(self.ids, np.uint32(0))[place]
+            spaced[feed[feed + 1 < len(code)] + 1] = False
+            # Words with a space come first, then those without one.
+            code = code + np.where(spaced, 0, len(known)).astype(code.dtype)
+            used = np.zeros(len(known) * 2, bool)
+            used[code] = True
+            bare = known.filter(pa.array(used[len(known) :]))
+            known = known.filter(pa.array(used[: len(known)]))
+            space, nothing = (pa.scalar(x, known.type) for x in (" ", ""))
+            known = pa.concat_arrays([pc.binary_join_element_wise(space, known, nothing), bare])
+            code = (np.cumsum(used, dtype=code.dtype) - 1)[code]
+        marked = pc.match_substring_regex(known, _MARKED)
+        slot = self._slots(pc.if_else(marked, pc.utf8_slice_codeunits(known, 0, -1), known))
+        # Ids of each distinct word with its mark, then of all words in order.
+        marked = np.flatnonzero(marked.to_numpy(zero_copy_only=False))
+        sizes = self.sizes[slot]
+        sizes[marked] += 1
+        ids = np.append(self.ids, np.uint32(0))[ragged(self.starts[slot], sizes)]
         ends = np.cumsum(sizes)
-        has = marked > 0
-        ids[ends[has] - 1] = self.mark_ids[marked[has]]
-        ends = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)])]
+        full_stop = pc.ends_with(known.take(pa.array(marked)), _MARKS[1]).to_numpy(zero_copy_only=False)
+        ids[ends[marked] - 1] = self.mark_ids[full_stop.astype(np.int64)]
+        starts, sizes = (ends - sizes)[code], sizes[code]
+        ids = ids[ragged(starts, sizes)]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(per_text)])]
         return ids, np.diff(ends)
 
 

@@ -47,6 +47,17 @@ def test_words_encoded_once_give_the_ids_of_whole_texts(texts, name):
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [x[:-1] for x in library_ids(name, given, 0)]
 
 
+def test_many_words_are_remembered_between_batches():
+    encoder = tokens.WordTokenizer(tables.tokenizer_path("byte_bpe_50k.json"))
+    letters = np.array(list("abcdeéghijklmnop"))
+    words = ["".join(letters[[k >> shift & 15 for shift in (0, 4, 8, 12, 16)]]) for k in range(210_000)]
+    texts = pa.array([" ".join(words), " ".join(reversed(words))], pa.large_string())
+    first = [encoder.encode(texts[k : k + 1])[0].tolist() for k in range(2)]
+    assert first[0] == encoder.tokenizer.encode(texts[0].as_py(), add_special_tokens=False).ids
+    encoder.tokenizer = encoder.merges = None  # all words are known by now
+    assert [encoder.encode(texts[k : k + 1])[0].tolist() for k in range(2)] == first
+
+
 def test_packing_places_every_id_once(docs, texts):
     path = tables.tokenizer_path("word_bpe_49k.json")
     rows = packing.pack_documents(docs, path, end_id=1, capacity=256, smallest_cut=16).collect()
