@@ -42,18 +42,17 @@ def test_tables_follow_the_seating_of_single_customers():
 
 
 def test_very_frequent_dishes_are_seated_in_few_steps(monkeypatch):
-    customers, fresh, discount = 100_000, 2_000.0, 0.75
     draws = []
     drawn = languagemodel._drawn
     monkeypatch.setattr(languagemodel, "_drawn", lambda key, step: draws.append(step) or drawn(key, step))
-    found = seat(np.full(400, customers), np.full(400, fresh), discount, np.arange(400, dtype=np.uint64))
+    given = np.full(400, 100_000), np.full(400, 2_000.0), 0.75, np.arange(400, dtype=np.uint64)
+    found = seat(*given)
     assert len(draws) < found.min() / 5
-    rng = np.random.default_rng(2)
-    tables = np.ones(400)
-    for seated in range(1, customers):
-        tables += rng.random(400) * (fresh + seated - discount * tables) < fresh
-    assert found.mean() == pytest.approx(tables.mean(), rel=0.03)
-    assert found.std() == pytest.approx(tables.std(), rel=0.25)
+    # The same as when the wait for each table is drawn.
+    monkeypatch.setattr(languagemodel, "SINGLE_TABLES", 1 << 60)
+    singly = seat(*given)
+    assert found.mean() == pytest.approx(singly.mean(), rel=0.03)
+    assert found.std() == pytest.approx(singly.std(), rel=0.25)
 
 
 def test_base_score_counts_tokens_of_training_texts(spark):
