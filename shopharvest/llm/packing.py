@@ -22,6 +22,10 @@ from shopharvest.llm.tables import read, slices, text_column, tokenizer_path
 from shopharvest.llm.tokens import tokenizer as shared_tokenizer
 from shopharvest.llm.tokens import with_end
 
+# Words that a worker remembers between batches. Several workers share the memory of an executor
+# with the JVM, so each keeps only what saves most of the work.
+MOST_WORDS = 200_000
+
 
 def cut_lengths(counts: np.ndarray, capacity: int, smallest_cut: int) -> tuple[np.ndarray, np.ndarray]:
     """Lengths of the pieces of documents with ``counts`` ids, and each piece's document."""
@@ -108,7 +112,7 @@ def pack_documents(
     )
 
     def pack(batches):
-        encoder = shared_tokenizer(tokenizer)
+        encoder = shared_tokenizer(tokenizer, MOST_WORDS)
         packer = HarmonicPacker(capacity, TaskContext.get().partitionId() << 40)
         waiting: dict[int, tuple] = {}  # pieces whose sequence is not complete yet
         first = 0
@@ -128,7 +132,10 @@ def pack_documents(
         types = [None]
         for batch in slices(batches, text, 4 << 20):
             types = [batch.column(key).type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-            ids, counts = with_end(*encoder.encode(text_column(batch, text)), end_id)
+            # Encoding takes many times the memory of its text, so it gets smaller slices.
+            encoded = [encoder.encode(text_column(part, text)) for part in slices([batch], text, 1 << 20)]
+            ids, counts = with_end(*map(np.concatenate, zip(*encoded)), end_id)
+            del encoded
             lengths, document = cut_lengths(counts, capacity, smallest_cut)
             ends = np.cumsum(lengths)
             starts = ends - lengths

@@ -50,9 +50,9 @@ def _joined(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 @cache
-def tokenizer(path: str) -> WordTokenizer:
+def tokenizer(path: str, most_words: int = 1_000_000) -> WordTokenizer:
     """The tokenizer of a file, kept with its known words for the next tasks of this worker."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, most_words)
 
 
 class WordTokenizer:
@@ -81,13 +81,20 @@ class WordTokenizer:
         self.opens[[k for token, k in vocabulary.items() if token[:1] == _SPACE]] = True
         # Words can share a run if no merge, but those of white space alone, reaches over the space between them.
         self.in_runs = self.space_joins and not any(_SPACE in t[1:] and t.strip(_WHITE) for t in vocabulary)
-        self._forget()
-
-    def _forget(self) -> None:
         self.words = pa.array([], pa.large_string())
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
+        self.again = np.zeros(0, bool)  # words that came again since others were last forgotten
+
+    def _forget(self) -> None:
+        """Forget the words that never came again, or all if the others are too many as well."""
+        kept = self.again & (2 * self.again.sum() <= self.most_words)
+        sizes = self.sizes[kept]
+        self.words = self.words.filter(pa.array(kept))
+        self.ids = self.ids[ragged(self.starts[kept], sizes)]
+        self.starts, self.sizes = np.cumsum(sizes) - sizes, sizes
+        self.again = np.zeros(len(sizes), bool)
 
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return _joined([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
@@ -139,6 +146,7 @@ class WordTokenizer:
                 self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
                 self.sizes = np.concatenate([self.sizes, sizes])
                 self.ids = np.concatenate([self.ids, ids])
+        self.again = np.append(self.again, np.zeros(len(words), bool))
         return slots
 
     def _slots(self, words: pa.Array) -> np.ndarray:
@@ -148,6 +156,7 @@ class WordTokenizer:
         found = pc.index_in(words, value_set=self.words)
         new = found.is_null()
         slots = found.fill_null(0).to_numpy().astype(np.int64)
+        self.again[found.drop_null().to_numpy()] = True
         if found.null_count:
             words = words.filter(new).dictionary_encode()
             slots[new.to_numpy(zero_copy_only=False)] = self._learn(words.dictionary)[words.indices.to_numpy()]

@@ -58,6 +58,19 @@ def test_many_words_are_remembered_between_batches():
     assert [encoder.encode(texts[k : k + 1])[0].tolist() for k in range(2)] == first
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_that_come_again_are_kept_when_a_bounded_table_is_full(name):
+    encoder = tokens.WordTokenizer(tables.tokenizer_path(name), most_words=200)
+    common = "the cat sat on a mat"
+    for k in range(40):
+        text = f"{common} " + " ".join(f"w{k}x{n}" for n in range(50))
+        ids = encoder.encode(pa.array([text], pa.large_string()))[0].tolist()
+        assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(encoder.words) <= 200 + 56
+    encoder._forget()
+    assert len(encoder.words) == 6
+
+
 def test_packing_places_every_id_once(docs, texts):
     path = tables.tokenizer_path("word_bpe_49k.json")
     rows = packing.pack_documents(docs, path, end_id=1, capacity=256, smallest_cut=16).collect()
